@@ -54,10 +54,13 @@ def with_ordinal(
         inner = sorted({c for c in cuts if c == c})
     else:
         inner = []
-    splits = [float("-inf"), *inner, float("inf")]
-    bucketed = Bucketizer(
-        splits=splits, inputCol=_LEAD, outputCol=_BUCKET, handleInvalid="keep"
-    ).transform(with_lead)
+    if inner:
+        splits = [float("-inf"), *inner, float("inf")]
+        bucketed = Bucketizer(
+            splits=splits, inputCol=_LEAD, outputCol=_BUCKET, handleInvalid="keep"
+        ).transform(with_lead)
+    else:
+        bucketed = with_lead.withColumn(_BUCKET, F.lit(0.0))
 
     keys = list(partition_by)
     counts = bucketed.groupBy(*keys, _BUCKET).agg(F.count(F.lit(1)).alias("_ord_n"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import glob
+import json
 import math
 import os
 
@@ -48,14 +49,36 @@ def _sort_key(row):
     return repr(tuple((x is None, one(x)) for x in row))
 
 
-def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-6, columns=None):
-    """Rows equal as bags, floats within a relative tolerance."""
+def _canon_json(text):
+    """JSON text as a canonical string: keys sorted, every number as a float."""
+    if text is None:
+        return None
+
+    def fix(v):
+        if isinstance(v, bool) or v is None or isinstance(v, str):
+            return v
+        if isinstance(v, (int, float)):
+            return float(v)
+        if isinstance(v, list):
+            return [fix(x) for x in v]
+        return {k: fix(x) for k, x in v.items()}
+
+    return json.dumps(fix(json.loads(text)), sort_keys=True)
+
+
+def assert_same_rows(spark_df, con, sql: str, tol: float = 1e-6, columns=None, json_cols=()):
+    """Rows equal as bags, floats within a relative tolerance, JSON columns as parsed values."""
     cols = columns or spark_df.columns
-    got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
+    jidx = {i for i, c in enumerate(cols) if c in set(json_cols)}
+
+    def norm_row(row):
+        return tuple(_canon_json(v) if i in jidx else _norm(v) for i, v in enumerate(row))
+
+    got = [norm_row([r[c] for c in cols]) for r in spark_df.select(*cols).collect()]
     rel = con.sql(sql)
     dcols = rel.columns
     assert [c.lower() for c in dcols] == [c.lower() for c in cols], (dcols, cols)
-    want = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
+    want = [norm_row(list(r)) for r in rel.fetchall()]
     assert len(got) == len(want), (len(got), len(want))
     got_s, want_s = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     bad = [(g, w) for g, w in zip(got_s, want_s) if not _close(g, w, tol)]
