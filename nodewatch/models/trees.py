@@ -122,7 +122,7 @@ def save(model: Model, path: str, features: Sequence[str], extra: dict | None =
     """Save a fitted model with its feature list (and optional scaler) beside it."""
     model.write().overwrite().save(os.path.join(path, "model"))
     meta = {"features": list(features), "class": type(model).__name__, **(extra or {})}
-    s = SparkSession.getActiveSession()
+    s = SparkSession.builder.getOrCreate()
     s.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "meta")
     )
@@ -137,7 +137,7 @@ def load(path: str):
     )
     from pyspark.ml.regression import GBTRegressionModel
 
-    s = SparkSession.getActiveSession()
+    s = SparkSession.builder.getOrCreate()
     meta = json.loads(s.read.text(os.path.join(path, "meta")).first()[0])
     kinds = {
         "RandomForestClassificationModel": RandomForestClassificationModel,

@@ -177,11 +177,23 @@ def cv_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vector_buffer(buffer: DataFrame) -> DataFrame:
-    """Buffer rows without null labels or features, with an MLlib vector."""
+    """Buffer rows without null labels or features, with an MLlib vector.
+
+    A buffer can span a change of feature set (vectors of different
+    lengths); a model needs one layout, so only rows of the buffer's most
+    common feature set (ties by the larger config_id) are kept.
+    """
     usable = buffer.where(
         F.col("label").isNotNull() & F.col("features").isNotNull()
         & ~F.exists("features", lambda x: x.isNull())
     )
+    if "config_id" in buffer.columns:
+        keys = [c for c in ("topic", "generation") if c in buffer.columns]
+        counts = usable.groupBy(*keys, "config_id").count()
+        dominant = counts.groupBy(*keys).agg(
+            F.max_by("config_id", F.struct("count", "config_id")).alias("config_id")
+        )
+        usable = usable.join(dominant, [*keys, "config_id"], "left_semi")
     return usable.withColumn("features", array_to_vector("features"))
 
 

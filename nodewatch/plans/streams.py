@@ -82,7 +82,7 @@ def drift_retrain_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     gens = generations(spark, data_dir)
     fields = M.as_map(F.col("msg_value"))
     vectors = gens.select(
-        "topic", "generation", "offset_id",
+        "topic", "generation", "offset_id", "config_id",
         M.feature_vector_dynamic(fields, F.col("features")).alias("features"),
         M.label_of(F.col("_doc")).alias("label"),
     )
