@@ -68,8 +68,12 @@ def new_columns(archived_values: DataFrame, existing: DataFrame) -> DataFrame:
 def fill_columns(archive: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one JSON text column per evolved name, filled from the document's matching key."""
     fields = M.as_map(F.col("data"))
+
+    def matches(name: str):
+        return lambda k, v: F.lower(k) == F.lit(name)
+
     out = archive
     for name in names:
-        hits = F.map_values(F.map_filter(fields, lambda k, v, n=name: F.lower(k) == F.lit(n)))
-        out = out.withColumn(name, F.to_json(F.element_at(hits, 1)))
+        hits = F.map_values(F.map_filter(fields, matches(name)))
+        out = out.withColumn(name, F.to_json(F.try_element_at(hits, F.lit(1))))
     return out
