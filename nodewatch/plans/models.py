@@ -23,11 +23,11 @@ from nodewatch.plans import messages as MP
 from nodewatch.plans import readings as R
 from nodewatch.plans.registry import best_of
 from nodewatch.schema import LABEL, MEASURES, MODEL_FAMILIES
-from nodewatch.session import shared_work_dir
+from nodewatch.session import shared_root, shared_work_dir
+from nodewatch.sources import files
 from nodewatch.sources.tables import read_table
 
 SEED = 42
-_SCORED = "reading_id bigint, Is_Malicious int, probability double, prediction int"
 
 
 def holdout_frames(spark: SparkSession, data_dir: str, test_fraction: float = 0.2,
@@ -230,10 +230,8 @@ def topic_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_training_dir(spark: SparkSession, data_dir: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    from nodewatch.session import ensure_checkpoint_dir
-
-    return os.path.join(ensure_checkpoint_dir(spark), "nodewatch", f"detector-{digest}")
+    digest = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_root(spark), "nodewatch", f"detector-{digest}")
 
 
 def train_detector_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,9 +263,9 @@ def promoted_model(spark: SparkSession, data_dir: str):
     """The serving model registered by the training job (training first if none is registered)."""
     out_dir = _stream_training_dir(spark, data_dir)
     reg = os.path.join(out_dir, "registry")
-    if not os.path.exists(reg):
+    if not files.exists(spark, os.path.join(reg, "_SUCCESS")):
         train_detector_from_stream(spark, data_dir)
-    if not os.path.exists(reg):
+    if not files.exists(spark, os.path.join(reg, "_SUCCESS")):
         return None, None
     entry = spark.read.parquet(reg).first()
     model, _ = trees.load(entry["path"])

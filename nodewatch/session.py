@@ -52,6 +52,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The configured shared folder (``spark.checkpoint.dir``), stable across sessions.
+
+    Falls back to this session's checkpoint folder when the setting is absent.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured if configured else ensure_checkpoint_dir(spark)
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A new folder below the shared checkpoint folder for one job's outputs.
 

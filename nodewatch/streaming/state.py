@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nodewatch.sources import files
+
 
 def committed_ids(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids with committed state under ``path`` (folders ``batch_id=<n>``)."""
-    if not os.path.isdir(path):
-        return []
+    """Batch ids with committed state under ``path`` (folders ``batch_id=<n>`` holding ``_SUCCESS``)."""
     ids = []
-    for name in os.listdir(path):
-        if name.startswith("batch_id=") and os.path.exists(os.path.join(path, name, "_SUCCESS")):
+    for name in files.child_dirs(spark, path):
+        if name.startswith("batch_id=") and files.exists(spark, os.path.join(path, name, "_SUCCESS")):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
