@@ -30,7 +30,8 @@ def confusion_counts(
 
 
 def weighted_metrics_from_counts(
-    counts: DataFrame, group_cols: Sequence[str], f1_name: str = "f1_score"
+    counts: DataFrame, group_cols: Sequence[str], f1_name: str = "f1_score",
+    extra_aggs: Sequence[Column] = (),
 ) -> DataFrame:
     """Support-weighted accuracy, precision, recall and F1 per group.
 
@@ -38,25 +39,33 @@ def weighted_metrics_from_counts(
     s_c: precision_c = TP/(TP+FP), recall_c = TP/(TP+FN), F1_c their harmonic
     mean, each 0 when its denominator is 0; the group's scores weight them by
     s_c / rows over the classes present among labels.
+
+    Each count row contributes to its label class (support, hits) and to its
+    predicted class (predicted total), so one explode and two small
+    aggregations replace any join.  ``extra_aggs`` are evaluated over the
+    contributions of each group (e.g. bounds carried in the counts).
     """
     g = list(group_cols)
-    support = counts.groupBy(*g, F.col("_y").alias("_c")).agg(F.sum("_cnt").alias("_s"))
-    predicted = counts.groupBy(*g, F.col("_p").alias("_c")).agg(F.sum("_cnt").alias("_pc"))
-    hits = (
-        counts.where(F.col("_y") == F.col("_p"))
-        .groupBy(*g, F.col("_y").alias("_c"))
-        .agg(F.sum("_cnt").alias("_tp"))
+    contrib = F.explode(
+        F.array(
+            F.struct(F.col("_y").alias("_c"), F.col("_cnt").alias("_s"),
+                     F.when(F.col("_y") == F.col("_p"), F.col("_cnt")).otherwise(F.lit(0)).alias("_tp"),
+                     F.lit(0).cast("bigint").alias("_pc")),
+            F.struct(F.col("_p").alias("_c"), F.lit(0).cast("bigint").alias("_s"),
+                     F.lit(0).cast("bigint").alias("_tp"), F.col("_cnt").alias("_pc")),
+        )
+    ).alias("_k")
+    extra_cols = [c for c in counts.columns if c not in (*g, "_y", "_p", "_cnt")]
+    parts = counts.select(*g, *extra_cols, contrib).select(
+        *g, *extra_cols, F.col("_k._c").alias("_c"), F.col("_k._s").alias("_s"),
+        F.col("_k._tp").alias("_tp"), F.col("_k._pc").alias("_pc"),
     )
+    per_class = parts.groupBy(*g, "_c").agg(
+        F.sum("_s").alias("_s"), F.sum("_tp").alias("_tp"), F.sum("_pc").alias("_pc"),
+        *extra_aggs,
+    ).where(F.col("_s") > 0)
     per_class = (
-        support.join(predicted, [*g, "_c"], "left")
-        .join(hits, [*g, "_c"], "left")
-        .select(
-            *g,
-            "_s",
-            F.coalesce("_tp", F.lit(0)).alias("_tp"),
-            F.coalesce("_pc", F.lit(0)).alias("_pc"),
-        )
-        .withColumn("_prec", _safe_div(F.col("_tp"), F.col("_pc")))
+        per_class.withColumn("_prec", _safe_div(F.col("_tp"), F.col("_pc")))
         .withColumn("_rec", _safe_div(F.col("_tp"), F.col("_s")))
         .withColumn(
             "_f1",
@@ -64,12 +73,14 @@ def weighted_metrics_from_counts(
         )
     )
     rows = F.sum("_s")
+    extra_names = [c for c in per_class.columns if c not in (*g, "_c", "_s", "_tp", "_pc", "_prec", "_rec", "_f1")]
     return per_class.groupBy(*g).agg(
         rows.alias("rows"),
         (F.sum("_tp") / rows).alias("accuracy"),
         (F.sum(F.col("_s") * F.col("_prec")) / rows).alias("precision"),
         (F.sum(F.col("_s") * F.col("_rec")) / rows).alias("recall"),
         (F.sum(F.col("_s") * F.col("_f1")) / rows).alias(f1_name),
+        *[F.min(c).alias(c) if c.startswith("_min") else F.max(c).alias(c) for c in extra_names],
     )
 
 

@@ -41,13 +41,12 @@ def count_window_metrics(
         F.min(id_col).alias("_first"),
         F.max(id_col).alias("_last"),
     )
-    bounds = counts.groupBy(*keys, "window").agg(
-        F.min("_first").alias(f"first_{id_col}"), F.max("_last").alias(f"last_{id_col}")
-    )
-    metrics = weighted_metrics_from_counts(counts, [*keys, "window"])
+    metrics = weighted_metrics_from_counts(
+        counts, [*keys, "window"],
+        extra_aggs=[F.min("_first").alias("_min_first"), F.max("_last").alias("_max_last")],
+    ).withColumnRenamed("_min_first", f"first_{id_col}").withColumnRenamed("_max_last", f"last_{id_col}")
     return (
         metrics.where(F.col("rows") == size)
-        .join(bounds, [*keys, "window"], "inner")
         .select(
             *keys,
             "window",
