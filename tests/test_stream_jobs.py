@@ -65,3 +65,20 @@ def test_archive_stream_equals_batch(spark, sf001):
     assert evolved <= set(got.columns)
     snr = got.where(F.col("data").contains('"snr"')).select("snr").first()
     assert snr is not None and snr["snr"] is not None
+
+
+def test_drift_stream_equals_batch(spark, sf001):
+    from nodewatch.plans import streams
+    from nodewatch.streaming import drift
+
+    src, schema = _split_messages(spark, sf001, 4)
+    root = tempfile.mkdtemp(prefix="nw-drift-")
+    fsets = spark.read.parquet(os.path.join(sf001, "feature_sets.parquet"))
+
+    def body(df, bid):
+        drift.process_drift_batch(df, bid, root, fsets)
+
+    _stream(spark, src, schema, root, body, 1)
+    got = drift.alarms(spark, root).select("topic", "feature", "offset_id").collect()
+    want = streams.detect_drift(spark, sf001).select("topic", "feature", "offset_id").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
