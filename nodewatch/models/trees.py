@@ -4,9 +4,7 @@ All fitting is distributed MLlib training over a DataFrame of assembled
 feature vectors; no rows are collected.  Families MLlib has no exact
 counterpart for are mapped to the closest MLlib configuration:
 
-* ``extra_trees``: a random forest without bootstrap (each tree sees all
-  rows) and √p candidate features per split; split thresholds are the best of
-  MLlib's quantile bins instead of one uniformly drawn threshold.
+* ``extra_trees`` is exact: see ``nodewatch.models.extratrees``.
 * ``newton_boosting``: MLlib gradient boosting with depth 6 and rate 0.3;
   leaves hold gradient means, not Newton steps, and there is no L2 term.
 * ``leafwise_boosting``: gradient boosting grown depth-wise to depth 5
@@ -29,10 +27,14 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import numpy as np
+
+from nodewatch.models import extratrees
 from nodewatch.schema import MODEL_FAMILIES
 
 SEED = 42
@@ -40,6 +42,70 @@ ROWS_PER_PARTITION = 200_000
 MAX_DEPTH = 30  # MLlib's deepest tree; "unlimited" depth in practice for these data
 
 
+class ExtraTreesVectorModel:
+    """An extremely randomised forest applied to an MLlib ``features`` vector column."""
+
+    def __init__(self, forest: extratrees.ExtraTreesModel, p: int):
+        self.forest = forest
+        self.p = p
+        self.featureImportances = DenseVector(forest.featureImportances)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        keep = [c for c in df.columns if c != "features"]
+        cols = [F.col("_a")[i].alias(f"f{i}") for i in range(self.p)]
+        flat = df.withColumn("_a", vector_to_array("features")).select(*keep, *cols)
+        return self.forest.transform(flat, keep)
+
+    def write(self):
+        return self
+
+    def overwrite(self):
+        return self
+
+    def save(self, path: str) -> None:
+        rows = [
+            (t, i, int(f), float(th), int(lf), int(rt), float(v))
+            for t, tree in enumerate(self.forest.trees)
+            for i, (f, th, lf, rt, v) in enumerate(zip(tree.feature, tree.threshold, tree.left, tree.right, tree.value))
+        ]
+        s = SparkSession.builder.getOrCreate()
+        s.createDataFrame(rows, "tree int, node int, feature int, threshold double, left int, right int, value double") \
+            .write.mode("overwrite").parquet(path)
+
+    @staticmethod
+    def load(path: str, importances: list[float]) -> "ExtraTreesVectorModel":
+        s = SparkSession.builder.getOrCreate()
+        rows = s.read.parquet(path).orderBy("tree", "node").collect()
+        forest: list[extratrees.Tree] = []
+        for r in rows:
+            while len(forest) <= r["tree"]:
+                forest.append(extratrees.Tree())
+            t = forest[r["tree"]]
+            t.feature.append(r["feature"])
+            t.threshold.append(r["threshold"])
+            t.left.append(r["left"])
+            t.right.append(r["right"])
+            t.value.append(r["value"])
+            t.gain.append(0.0)
+        p = len(importances)
+        model = extratrees.ExtraTreesModel(forest, [f"f{i}" for i in range(p)], np.asarray(importances))
+        return ExtraTreesVectorModel(model, p)
+
+
+class ExtraTreesEstimator:
+    """Estimator-style wrapper: ``fit`` on ``features`` vectors and a 0/1 ``label``."""
+
+    def __init__(self, trees: int = 100, seed: int = SEED, label_col: str = "label"):
+        self.trees, self.seed, self.label_col = trees, seed, label_col
+
+    def fit(self, df: DataFrame) -> ExtraTreesVectorModel:
+        arr = df.select(vector_to_array("features").alias("_a"), F.col(self.label_col).alias("_label"))
+        p = arr.select(F.size("_a")).first()[0]
+        flat = arr.select(*[F.col("_a")[i].alias(f"f{i}") for i in range(p)], "_label")
+        forest = extratrees.fit(flat, [f"f{i}" for i in range(p)], "_label", self.trees, self.seed)
+        return ExtraTreesVectorModel(forest, p)
+
+
 def estimator(family: str, seed: int = SEED, label_col: str = "label"):
     """The MLlib estimator standing for a model family."""
     common = dict(featuresCol="features", labelCol=label_col, seed=seed)
@@ -49,10 +115,7 @@ def estimator(family: str, seed: int = SEED, label_col: str = "label"):
             bootstrap=True, **common,
         )
     if family == "extra_trees":
-        return RandomForestClassifier(
-            numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=MAX_DEPTH,
-            bootstrap=False, subsamplingRate=1.0, **common,
-        )
+        return ExtraTreesEstimator(trees=100, seed=seed, label_col=label_col)
     if family == "gradient_boosting":
         return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic", **common)
     if family == "newton_boosting":
@@ -107,7 +170,9 @@ def fit(family: str, train: DataFrame, seed: int = SEED) -> tuple[Model, float]:
 def score(model: Model, df: DataFrame) -> DataFrame:
     """Add ``probability`` (class-1 score) and integer ``prediction`` (probability > 0.5)."""
     out = model.transform(df)
-    if "probability" in out.columns:
+    if "probability" in out.columns and out.schema["probability"].dataType.simpleString() == "double":
+        out = out.withColumn("_p1", F.col("probability"))
+    elif "probability" in out.columns:
         p1 = vector_to_array("probability")[1]
         out = out.withColumn("_p1", p1)
     else:
@@ -122,6 +187,8 @@ def save(model: Model, path: str, features: Sequence[str], extra: dict | None =
     """Save a fitted model with its feature list (and optional scaler) beside it."""
     model.write().overwrite().save(os.path.join(path, "model"))
     meta = {"features": list(features), "class": type(model).__name__, **(extra or {})}
+    if isinstance(model, ExtraTreesVectorModel):
+        meta["importances"] = [float(v) for v in model.featureImportances.toArray()]
     s = SparkSession.builder.getOrCreate()
     s.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "meta")
@@ -145,6 +212,8 @@ def load(path: str):
         "DecisionTreeClassificationModel": DecisionTreeClassificationModel,
         "GBTRegressionModel": GBTRegressionModel,
     }
+    if meta["class"] == "ExtraTreesVectorModel":
+        return ExtraTreesVectorModel.load(os.path.join(path, "model"), meta["importances"]), meta
     return kinds[meta["class"]].load(os.path.join(path, "model")), meta
 
 
