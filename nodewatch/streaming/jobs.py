@@ -111,3 +111,32 @@ def start(stream: DataFrame, root: str, body: Callable[[DataFrame, int], None],
     """Start a foreachBatch query with its checkpoint under ``root``."""
     writer = stream.writeStream.foreachBatch(body).option("checkpointLocation", os.path.join(root, "checkpoint"))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+TOPIC_BUFFER_SCHEMA = "topic string, ordinal bigint, offset_id bigint, config_id bigint, features array<double>, label int"
+
+
+def process_topic_buffers_batch(batch: DataFrame, batch_id: int, root: str, feature_sets: DataFrame, size: int,
+                                train: Callable[[str, DataFrame], None] | None = None) -> None:
+    """Extend each selector topic's buffer with this batch's marked records; train a topic once when it fills."""
+    from nodewatch.plans.messages import attach_latest, topic_buffers_of
+
+    spark = batch.sparkSession
+    path = os.path.join(root, "buffers")
+    prior = state.read_all_before(spark, path, batch_id, TOPIC_BUFFER_SCHEMA)
+    counts = {r["topic"]: r["count"] for r in prior.groupBy("topic").count().collect()}
+    fresh = topic_buffers_of(attach_latest(batch, feature_sets), size)
+    offsets = spark.createDataFrame(list(counts.items()) or [("", 0)], "topic string, _prior bigint")
+    added = fresh.join(F.broadcast(offsets), "topic", "left").withColumn(
+        "ordinal", F.col("ordinal") + F.coalesce("_prior", F.lit(0))
+    ).where(F.col("ordinal") <= size).drop("_prior")
+    state.write_batch(added.select("topic", "ordinal", "offset_id", "config_id", "features", "label"), path, batch_id)
+    done_path = os.path.join(root, "trained")
+    trained_before = state.read_all_before(spark, done_path, batch_id, "topic string")
+    already = {r["topic"] for r in trained_before.collect()}
+    totals = state.read_outputs(spark, path, TOPIC_BUFFER_SCHEMA).groupBy("topic").count().collect()
+    newly = [r["topic"] for r in totals if r["count"] >= size and r["topic"] not in already]
+    for topic in newly:
+        if train is not None:
+            train(topic, state.read_outputs(spark, path, TOPIC_BUFFER_SCHEMA).where(F.col("topic") == topic))
+    state.write_batch(spark.createDataFrame([(t,) for t in newly], "topic string"), done_path, batch_id)

@@ -82,3 +82,20 @@ def test_drift_stream_equals_batch(spark, sf001):
     got = drift.alarms(spark, root).select("topic", "feature", "offset_id").collect()
     want = streams.detect_drift(spark, sf001).select("topic", "feature", "offset_id").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_topic_buffer_stream_equals_batch(spark, sf001):
+    src, schema = _split_messages(spark, sf001, 5)
+    root = tempfile.mkdtemp(prefix="nw-tbuf-")
+    fsets = spark.read.parquet(os.path.join(sf001, "feature_sets.parquet"))
+    trained = []
+
+    def body(df, bid):
+        jobs.process_topic_buffers_batch(df, bid, root, fsets, 50, train=lambda t, buf: trained.append(t))
+
+    _stream(spark, src, schema, root, body, 2)
+    got = jobs.state.read_outputs(spark, os.path.join(root, "buffers"), jobs.TOPIC_BUFFER_SCHEMA)
+    want = MP.topic_training_buffers(spark, sf001, 50)
+    cols = ["topic", "ordinal", "offset_id", "config_id"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+    assert sorted(trained) == sorted(r["topic"] for r in want.groupBy("topic").count().where("count = 50").collect())
