@@ -1,14 +1,17 @@
-"""The five tree-ensemble families compared on every leaderboard, on MLlib.
-
-All fitting is distributed MLlib training over a DataFrame of assembled
-feature vectors; no rows are collected.  Families MLlib has no exact
-counterpart for are mapped to the closest MLlib configuration:
-
-* ``extra_trees`` is exact: see ``nodewatch.models.extratrees``.
-* ``newton_boosting``: MLlib gradient boosting with depth 6 and rate 0.3;
-  leaves hold gradient means, not Newton steps, and there is no L2 term.
-* ``leafwise_boosting``: gradient boosting grown depth-wise to depth 5
-  (at most 32 leaves) with at least 20 rows per leaf and rate 0.1.
+"""The five tree-ensemble families compared on every leaderboard.
+
+All fitting is distributed over a DataFrame of assembled feature vectors; no
+rows are collected.
+
+* ``random_forest`` and the single ``decision_tree``: MLlib (Gini, √p
+  candidates per split for the forest, depth up to MLlib's limit of 30).
+* ``extra_trees``: ``nodewatch.models.extratrees`` (random thresholds, no
+  bootstrap, grown to purity).
+* ``gradient_boosting`` (first-order split gain, Newton leaf values, depth 3,
+  rate 0.1), ``newton_boosting`` (second-order gain and leaves, L2 1, depth 6,
+  rate 0.3), ``leafwise_boosting`` (best-first to 31 leaves, 20 rows per leaf,
+  rate 0.1) and the squared-error ``boosted_regressor``:
+  ``nodewatch.models.boosting`` histogram boosting with 64 quantile bins.
 """
 
 from __future__ import annotations
@@ -22,19 +25,17 @@ from collections.abc import Sequence
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import numpy as np
 
-from nodewatch.models import extratrees
+from nodewatch.models import boosting, extratrees
 from nodewatch.schema import MODEL_FAMILIES
 
 SEED = 42
@@ -92,6 +93,79 @@ class ExtraTreesVectorModel:
         return ExtraTreesVectorModel(model, p)
 
 
+# Histogram boosting settings of the three boosting families and the regressor.
+BOOSTING = {
+    "gradient_boosting": dict(rounds=100, learning_rate=0.1, max_depth=3, second_order_gain=False),
+    "newton_boosting": dict(rounds=100, learning_rate=0.3, max_depth=6, l2=1.0, min_child_hessian=1.0),
+    "leafwise_boosting": dict(rounds=100, learning_rate=0.1, max_depth=None, max_leaves=31,
+                              min_child_rows=20, min_child_hessian=1e-3),
+    "boosted_regressor": dict(rounds=100, learning_rate=0.1, max_depth=None, max_leaves=31,
+                              min_child_rows=20, min_child_hessian=1e-3, loss="squared"),
+}
+
+
+def _flat(df: DataFrame, p: int) -> list:
+    return [F.col("_a")[i].alias(f"f{i}") for i in range(p)]
+
+
+class BoostedVectorModel:
+    """A histogram-boosted model applied to an MLlib ``features`` vector column."""
+
+    def __init__(self, model: boosting.BoostedModel, p: int):
+        self.model = model
+        self.p = p
+        self.featureImportances = DenseVector(model.featureImportances)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        keep = [c for c in df.columns if c != "features"]
+        flat = df.withColumn("_a", vector_to_array("features")).select(*keep, *_flat(df, self.p))
+        if self.model.state.params.loss == "logistic":
+            return self.model.transform(flat, keep, "probability")
+        return self.model.transform(flat, keep, "prediction")
+
+    def write(self):
+        return self
+
+    def overwrite(self):
+        return self
+
+    def save(self, path: str) -> None:
+        s = SparkSession.builder.getOrCreate()
+        s.createDataFrame(boosting.tree_rows(self.model),
+                          "tree int, node int, feature int, bin int, left int, right int, value double") \
+            .write.mode("overwrite").parquet(path)
+
+    def meta(self) -> dict:
+        st = self.model.state
+        return {"base": st.base, "cuts": [list(map(float, c)) for c in self.model.cuts],
+                "params": {k: v for k, v in vars(st.params).items()}}
+
+    @staticmethod
+    def load(path: str, meta: dict) -> "BoostedVectorModel":
+        s = SparkSession.builder.getOrCreate()
+        rows = [tuple(r) for r in s.read.parquet(path).collect()]
+        cuts = meta["cuts"]
+        p = len(cuts)
+        model = boosting.from_rows(rows, boosting.BoostParams(**meta["params"]), meta["base"], cuts,
+                                   [f"f{i}" for i in range(p)])
+        return BoostedVectorModel(model, p)
+
+
+class BoostingEstimator:
+    """Estimator-style wrapper around the histogram booster for ``features`` vectors."""
+
+    def __init__(self, params: boosting.BoostParams, label_col: str = "label"):
+        self.params, self.label_col = params, label_col
+
+    def fit(self, df: DataFrame) -> BoostedVectorModel:
+        arr = df.select(vector_to_array("features").alias("_a"), F.col(self.label_col).alias("_label"))
+        p = arr.select(F.size("_a")).first()[0]
+        flat = arr.select(*_flat(arr, p), "_label").withColumn("_w", F.lit(1.0))
+        flat = flat.withColumn("_rid", F.xxhash64(*[F.col(f"f{i}") for i in range(p)], "_label"))
+        model = boosting.fit_many(flat, [f"f{i}" for i in range(p)], "_label", [(self.params, "_w")], "_rid")[0]
+        return BoostedVectorModel(model, p)
+
+
 class ExtraTreesEstimator:
     """Estimator-style wrapper: ``fit`` on ``features`` vectors and a 0/1 ``label``."""
 
@@ -116,23 +190,12 @@ def estimator(family: str, seed: int = SEED, label_col: str = "label"):
         )
     if family == "extra_trees":
         return ExtraTreesEstimator(trees=100, seed=seed, label_col=label_col)
-    if family == "gradient_boosting":
-        return GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, lossType="logistic", **common)
-    if family == "newton_boosting":
-        return GBTClassifier(maxIter=100, maxDepth=6, stepSize=0.3, lossType="logistic", **common)
-    if family == "leafwise_boosting":
-        return GBTClassifier(
-            maxIter=100, maxDepth=5, stepSize=0.1, minInstancesPerNode=20, lossType="logistic", **common
-        )
+    if family in BOOSTING:
+        return BoostingEstimator(boosting.BoostParams(seed=seed, **BOOSTING[family]), label_col)
     if family == "decision_tree":
         return DecisionTreeClassifier(
             featuresCol="features", labelCol=label_col, impurity="gini", maxDepth=MAX_DEPTH
         )
-    if family == "boosted_regressor":
-        return GBTRegressor(
-            featuresCol="features", labelCol=label_col, maxIter=100, maxDepth=5, stepSize=0.1,
-            lossType="squared", seed=seed,
-        )
     raise ValueError(f"unknown model family {family!r}")
 
 
@@ -189,6 +252,8 @@ def save(model: Model, path: str, features: Sequence[str], extra: dict | None =
     meta = {"features": list(features), "class": type(model).__name__, **(extra or {})}
     if isinstance(model, ExtraTreesVectorModel):
         meta["importances"] = [float(v) for v in model.featureImportances.toArray()]
+    if isinstance(model, BoostedVectorModel):
+        meta.update(model.meta())
     s = SparkSession.builder.getOrCreate()
     s.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
         os.path.join(path, "meta")
@@ -212,6 +277,8 @@ def load(path: str):
         "DecisionTreeClassificationModel": DecisionTreeClassificationModel,
         "GBTRegressionModel": GBTRegressionModel,
     }
+    if meta["class"] == "BoostedVectorModel":
+        return BoostedVectorModel.load(os.path.join(path, "model"), meta), meta
     if meta["class"] == "ExtraTreesVectorModel":
         return ExtraTreesVectorModel.load(os.path.join(path, "model"), meta["importances"]), meta
     return kinds[meta["class"]].load(os.path.join(path, "model")), meta
@@ -219,6 +286,8 @@ def load(path: str):
 
 def split_counts(model: Model, p: int) -> list[int]:
     """Number of splits using each feature over all trees of an ensemble."""
+    if isinstance(model, BoostedVectorModel):
+        return list(model.model.split_counts)
     counts = [0] * p
     trees = getattr(model, "trees", None) or [model]
     for t in trees:

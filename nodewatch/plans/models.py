@@ -87,14 +87,14 @@ def holdout_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = holdout_frames(spark, data_dir)
     both = train.withColumn("_t", F.lit(False)).unionByName(test.withColumn("_t", F.lit(True)))
     scaled, _ = prepare.minmax_scale(both, both.where(~F.col("_t")))
-    train_v = trees.training_frame(trees.assemble(scaled.where(~F.col("_t")), MEASURES, LABEL))
+    models, fit_seconds = E.refit_all(scaled.where(~F.col("_t")), MEASURES, MODEL_FAMILIES, "reading_id", LABEL,
+                                      rebalance=False)
     test_v = trees.assemble(scaled.where(F.col("_t")), MEASURES, LABEL).cache()
 
     def task(family: str):
         def run():
-            model, fit_s = trees.fit(family, train_v)
-            metrics, pred_s = E.timed(lambda: E.binary_row(trees.score(model, test_v)))
-            return {"model": family, **metrics, "fit_seconds": fit_s, "predict_seconds": pred_s}
+            metrics, pred_s = E.timed(lambda: E.binary_row(trees.score(models[family], test_v)))
+            return {"model": family, **metrics, "fit_seconds": fit_seconds[family], "predict_seconds": pred_s}
         return run
 
     rows = E.run_parallel([task(f) for f in MODEL_FAMILIES])
@@ -153,18 +153,9 @@ def cv_leaderboard_of(data: DataFrame, features: list[str] | None, id_col: str,
         write_leaderboard(board, os.path.join(out_dir, "leaderboard"))
         write_fold_reports(fold_rows_frame(spark, rows), os.path.join(out_dir, "fold_reports"))
         if refit:
-            whole = cached if features is None else trees.assemble(cached, features, label)
-            if features is None:
-                whole = whole.withColumn("label", F.col(label).cast("double"))
-            train_v = trees.training_frame(whole.select("features", "label"))
-
-            def refit_task(family: str):
-                def run():
-                    model, _ = trees.fit(family, train_v)
-                    trees.save(model, os.path.join(out_dir, "models", family), features or [])
-                return run
-
-            E.run_parallel([refit_task(f) for f in MODEL_FAMILIES])
+            models, _ = E.refit_all(cached, features, MODEL_FAMILIES, id_col, label)
+            for family, model in models.items():
+                trees.save(model, os.path.join(out_dir, "models", family), features or [])
     return board, board_rows
 
 
@@ -205,19 +196,21 @@ def topic_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     full = [r["topic"] for r in buffers.groupBy("topic").count().where(F.col("count") >= n).collect()]
     out_dir = shared_work_dir(spark, "topic_leaderboard")
 
-    def task(topic: str, family: str):
+    def task(topic: str):
         def run():
             data = _vector_buffer(buffers.where(F.col("topic") == topic)).withColumn(
                 "label", F.col("label").cast("double")
-            ).select("features", "label")
-            train_v = trees.training_frame(data)
-            model, secs = trees.fit(family, train_v)
-            trees.save(model, os.path.join(out_dir, topic, family), [])
-            metrics = E.weighted_row(trees.score(model, train_v))
-            return {"topic": topic, "model": family, **metrics, "training_time": secs}
+            ).select("offset_id", "features", "label").cache()
+            models, seconds = E.refit_all(data, None, MODEL_FAMILIES, "offset_id", "label", rebalance=False)
+            out = []
+            for family in MODEL_FAMILIES:
+                trees.save(models[family], os.path.join(out_dir, topic, family), [])
+                metrics = E.weighted_row(trees.score(models[family], data))
+                out.append({"topic": topic, "model": family, **metrics, "training_time": seconds[family]})
+            return out
         return run
 
-    rows = E.run_parallel([task(t, f) for t in sorted(full) for f in MODEL_FAMILIES])
+    rows = [r for batch in E.run_parallel([task(t) for t in sorted(full)]) for r in batch]
     board = spark.createDataFrame(
         [(r["topic"], r["model"], "train", r["accuracy"], r["precision"], r["recall"], r["f1"],
           r["training_time"]) for r in rows],
@@ -309,10 +302,9 @@ def train_selected_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
         for r in R.select_correlation(spark, data_dir).where("selected").orderBy("rank").collect()
     ]
     train, test = holdout_frames(spark, data_dir, 0.3)
-    est = trees.GBTClassifier(
-        maxIter=100, maxDepth=5, stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8,
-        featureSubsetStrategy="0.9", seed=SEED,
-    )
+    params = dict(trees.BOOSTING["leafwise_boosting"], learning_rate=0.05, colsample=0.9, subsample=0.8,
+                  bag_every=5)
+    est = trees.BoostingEstimator(trees.boosting.BoostParams(seed=SEED, **params))
     train_v = trees.training_frame(trees.assemble(train, chosen, LABEL))
     model = est.fit(train_v)
     trees.save(model, shared_work_dir(spark, "selected_holdout"), chosen)

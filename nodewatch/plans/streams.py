@@ -92,21 +92,23 @@ def drift_retrain_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     full = buffered.groupBy("topic", "generation").count().where(F.col("count") >= n).collect()
     out_dir = shared_work_dir(spark, "drift_retrain")
 
-    def task(topic: str, gen: int, family: str):
+    def task(topic: str, gen: int):
         def run():
             data = _vector_buffer(buffered.where((F.col("topic") == topic) & (F.col("generation") == gen)))
-            data = data.withColumn("label", F.col("label").cast("double")).select("features", "label")
-            if data.select("label").distinct().count() < 1:
-                return None
-            train_v = trees.training_frame(data)
-            model, secs = trees.fit(family, train_v)
-            trees.save(model, os.path.join(out_dir, topic, f"generation={gen}", family), [])
-            return {"topic": topic, "generation": gen, "model": family, **E.weighted_row(trees.score(model, train_v)),
-                    "training_time": secs}
+            data = data.withColumn("label", F.col("label").cast("double")).select("offset_id", "features", "label")
+            data = data.cache()
+            if data.count() == 0:
+                return []
+            models, seconds = E.refit_all(data, None, MODEL_FAMILIES, "offset_id", "label", rebalance=False)
+            out = []
+            for family in MODEL_FAMILIES:
+                trees.save(models[family], os.path.join(out_dir, topic, f"generation={gen}", family), [])
+                out.append({"topic": topic, "generation": gen, "model": family,
+                            **E.weighted_row(trees.score(models[family], data)), "training_time": seconds[family]})
+            return out
         return run
 
-    rows = [r for r in E.run_parallel(
-        [task(r["topic"], r["generation"], f) for r in full for f in MODEL_FAMILIES]) if r]
+    rows = [r for batch in E.run_parallel([task(r["topic"], r["generation"]) for r in full]) for r in batch]
     return spark.createDataFrame(
         [(r["topic"], r["generation"], r["model"], r["accuracy"], r["precision"], r["recall"], r["f1"],
           r["training_time"]) for r in rows],
