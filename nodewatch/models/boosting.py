@@ -155,13 +155,15 @@ def _advance_fn(trees: list, lrs: list):
 
 def _pass_fn(p: int, nbins: int, states: list, evaluate: list, weight_index: list, bagging: list):
     """The task function of one pass: histograms for the requested nodes of every model."""
+    # Capture only what a pass needs: the trees being grown, not the finished ones.
     partial = [s.current.arrays() if s.current is not None else None for s in states]
     losses = [s.params.loss for s in states]
+    n_models = len(states)
 
     def run(part, blocks):
         out = []
         for xb, y, wmat, ids, margins in blocks:
-            for m in range(len(states)):
+            for m in range(n_models):
                 nodes = evaluate[m]
                 if not nodes:
                     continue

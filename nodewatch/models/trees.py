@@ -184,9 +184,10 @@ def estimator(family: str, seed: int = SEED, label_col: str = "label"):
     """The MLlib estimator standing for a model family."""
     common = dict(featuresCol="features", labelCol=label_col, seed=seed)
     if family == "random_forest":
+        # Deep trees: cache each row's node id instead of re-walking trees, and batch more nodes per pass.
         return RandomForestClassifier(
             numTrees=100, featureSubsetStrategy="sqrt", impurity="gini", maxDepth=MAX_DEPTH,
-            bootstrap=True, **common,
+            bootstrap=True, cacheNodeIds=True, maxMemoryInMB=1024, **common,
         )
     if family == "extra_trees":
         return ExtraTreesEstimator(trees=100, seed=seed, label_col=label_col)
@@ -194,7 +195,8 @@ def estimator(family: str, seed: int = SEED, label_col: str = "label"):
         return BoostingEstimator(boosting.BoostParams(seed=seed, **BOOSTING[family]), label_col)
     if family == "decision_tree":
         return DecisionTreeClassifier(
-            featuresCol="features", labelCol=label_col, impurity="gini", maxDepth=MAX_DEPTH
+            featuresCol="features", labelCol=label_col, impurity="gini", maxDepth=MAX_DEPTH,
+            cacheNodeIds=True, maxMemoryInMB=1024,
         )
     raise ValueError(f"unknown model family {family!r}")
 
@@ -212,14 +214,13 @@ def assemble(df: DataFrame, features: Sequence[str], label: str | None = None,
 
 
 def training_frame(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Training rows cached in partitions of about ``ROWS_PER_PARTITION`` rows.
-
-    Tree learners run a job per level; on small inputs many near-empty
-    partitions only add scheduling cost, on large inputs this keeps each
-    task's share bounded.
+    """Training rows cached in at least one partition per core and at most
+    ``ROWS_PER_PARTITION`` rows per partition, so every core works on each
+    level of a tree and each task's share stays bounded.
     """
     n = rows if rows is not None else df.count()
-    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, parallelism, math.ceil(n / ROWS_PER_PARTITION))
     return df.repartition(parts).cache()
 
 
