@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from nodewatch.operators.metrics import binary_metrics, weighted_metrics
@@ -9,29 +11,20 @@ from nodewatch.plans import quality
 from tests.oracle import assert_same_rows, duck
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
-
-
-def test_window_quality_metrics_matches_sql(spark, sf001, con):
-    assert_same_rows(quality.window_quality_metrics(spark, sf001), con,
-                     quality.WINDOW_QUALITY_METRICS_SQL)
-
-
-def test_client_window_quality_metrics_matches_sql(spark, sf001, con):
-    assert_same_rows(quality.client_window_quality_metrics(spark, sf001), con,
-                     quality.CLIENT_WINDOW_QUALITY_METRICS_SQL)
-
-
-def test_client_prediction_quality_matches_sql(spark, sf001, con):
-    assert_same_rows(quality.client_prediction_quality(spark, sf001), con,
-                     quality.CLIENT_PREDICTION_QUALITY_SQL)
+CASES = [
+    ("window_quality_metrics", quality.window_quality_metrics, quality.WINDOW_QUALITY_METRICS_SQL),
+    ("client_window_quality_metrics", quality.client_window_quality_metrics,
+     quality.CLIENT_WINDOW_QUALITY_METRICS_SQL),
+    ("client_prediction_quality", quality.client_prediction_quality, quality.CLIENT_PREDICTION_QUALITY_SQL),
+    ("binary_detection_metrics", quality.binary_detection_metrics, quality.BINARY_DETECTION_METRICS_SQL),
+]
 
 
-def test_binary_detection_metrics_matches_sql(spark, sf001, con):
-    assert_same_rows(quality.binary_detection_metrics(spark, sf001), con,
-                     quality.BINARY_DETECTION_METRICS_SQL)
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, folder, name, job, sql):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    assert_same_rows(job(spark, d), duck(d), sql)
 
 
 def _worked_example(spark):
