@@ -102,6 +102,7 @@ class ModelState:
 
 ROWS_PER_TASK = 200_000
 CHECKPOINT_EVERY = 10  # rounds between lineage cuts of the margin blocks
+LOOKAHEAD = 2  # levels of evaluated children expanded ahead in best-first growth
 
 
 def _mix(z: np.ndarray) -> np.ndarray:
@@ -366,6 +367,7 @@ class _Growth:
     pending: list = field(default_factory=lambda: [0])
     expanded: set = field(default_factory=set)      # committed leaves with look-ahead children
     live: set = field(default_factory=lambda: {0})  # committed leaves
+    parent: dict = field(default_factory=dict)
     leaves: int = 1
     done: bool = False
 
@@ -377,6 +379,7 @@ def _expand(tree: BTree, node: int, split, g: _Growth, prm: BoostParams | None =
     left, right = tree.add(), tree.add()
     tree.left[node], tree.right[node] = left, right
     g.depth[left] = g.depth[right] = g.depth[node] + 1
+    g.parent[left] = g.parent[right] = node
     if prm is not None and prm.max_depth is not None and g.depth[left] >= prm.max_depth:
         tree.value[left], tree.value[right] = _leaf_value(gl, hl, prm), _leaf_value(gr, hr, prm)
         return
@@ -422,11 +425,21 @@ def _best_first_step(tree: BTree, g: _Growth, prm: BoostParams) -> None:
             break
         best = max(cands, key=lambda n: (g.split[n][0], -n))
         if best not in g.expanded:
-            # Look ahead: expand every unexpanded candidate so the next pass evaluates their children.
-            for n in cands:
-                if n not in g.expanded:
+            # Look ahead: expand every unexpanded candidate so the next pass evaluates their children,
+            # and, up to LOOKAHEAD levels, the evaluated children of expanded candidates as well.
+            frontier = [n for n in cands if n not in g.expanded]
+            for _ in range(LOOKAHEAD):
+                nxt = []
+                for n in frontier:
                     _expand(tree, n, g.split[n], g)
                     g.expanded.add(n)
+                for n, sp in g.split.items():
+                    if (sp is not None and n not in g.expanded and n not in g.live and g.parent.get(n) in g.expanded
+                            and g.parent.get(n) in g.live and tree.feature[n] < 0 and n not in g.pending):
+                        nxt.append(n)
+                frontier = nxt
+                if not frontier:
+                    break
             return
         # Commit: the children were evaluated in an earlier pass.
         g.expanded.discard(best)
