@@ -112,6 +112,8 @@ class BoostedVectorModel:
     """A histogram-boosted model applied to an MLlib ``features`` vector column."""
 
     def __init__(self, model: boosting.BoostedModel, p: int):
+        # Vector inputs are unpacked into positional columns f0, f1, ...
+        model.features = [f"f{i}" for i in range(p)]
         self.model = model
         self.p = p
         self.featureImportances = DenseVector(model.featureImportances)

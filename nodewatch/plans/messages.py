@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nodewatch.functions import json as J
 from nodewatch.operators import messages as M
 from nodewatch.operators.ordinals import with_ordinal
 from nodewatch.schema import LABEL, MEASURES, SELECTOR_TOPICS

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nodewatch.sources import files
 
@@ -54,4 +53,4 @@ def latest_batch(spark: SparkSession, path: str) -> int | None:
     return ids[-1] if ids else None
 
 
-__all__ = ["committed_ids", "read_before", "read_all_before", "write_batch", "read_outputs", "latest_batch", "F"]
+__all__ = ["committed_ids", "read_before", "read_all_before", "write_batch", "read_outputs", "latest_batch"]
