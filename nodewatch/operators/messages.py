@@ -107,14 +107,15 @@ def attach_as_of(
     config_time: str,
     config_cols: Sequence[str],
     tie_col: str,
+    grain: str = "hour",
 ) -> DataFrame:
     """Left as-of join: each record gets the latest config of its key with time ≤ its time.
 
     Ties at equal config time go to the larger ``tie_col``.  Records and
-    configs are unioned and scanned per (key, day) so a hot key is spread over
-    its days; the config in force at the start of each day is carried from a
-    small per-(key, day) table.  No side is assumed small and no pairs are
-    enumerated.
+    configs are unioned and scanned per (key, time slice of ``grain``) so a
+    hot key is spread over its slices; the config in force at the start of
+    each slice is carried from a small per-(key, slice) table.  No side is
+    assumed small and no pairs are enumerated.
     """
     payload = F.struct(*[F.col(c) for c in config_cols]).alias("_cfg")
     rec_type = F.struct(*[F.col(c) for c in records.columns])
@@ -134,7 +135,7 @@ def attach_as_of(
         F.lit(None).cast(cfg_rows.schema["_cfg"].dataType).alias("_cfg"),
         rec_type.alias("_rec"),
     )
-    both = cfg_rows.unionByName(rec_rows).withColumn("_day", F.date_trunc("day", "_t"))
+    both = cfg_rows.unionByName(rec_rows).withColumn("_day", F.date_trunc(grain, "_t"))
 
     # Config in force at the end of each (key, day) that has configs.
     day_last = both.where(F.col("_kind") == 0).groupBy("_key", "_day").agg(
