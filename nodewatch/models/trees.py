@@ -39,7 +39,7 @@ from nodewatch.models import boosting, extratrees
 from nodewatch.schema import MODEL_FAMILIES
 
 SEED = 42
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 50_000
 MAX_DEPTH = 30  # MLlib's deepest tree; "unlimited" depth in practice for these data
 
 
@@ -216,13 +216,14 @@ def assemble(df: DataFrame, features: Sequence[str], label: str | None = None,
 
 
 def training_frame(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """Training rows cached in at least one partition per core and at most
-    ``ROWS_PER_PARTITION`` rows per partition, so every core works on each
-    level of a tree and each task's share stays bounded.
+    """Training rows cached in partitions of at most ``ROWS_PER_PARTITION`` rows.
+
+    MLlib tree learners run several jobs per tree level; near-empty partitions
+    only add scheduling cost, while the row bound keeps each task's share of a
+    large input small.
     """
     n = rows if rows is not None else df.count()
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, parallelism, math.ceil(n / ROWS_PER_PARTITION))
+    parts = max(1, math.ceil(n / ROWS_PER_PARTITION))
     return df.repartition(parts).cache()
 
 

@@ -146,16 +146,15 @@ def cv_leaderboard_of(data: DataFrame, features: list[str] | None, id_col: str,
     """Cross-validated leaderboard of the five families over ``data`` (with ``fold``)."""
     spark = data.sparkSession
     cached = data.cache()
-    rows = E.cross_validate(cached, features, MODEL_FAMILIES, id_col, label)
+    refits: dict | None = {} if (out_dir and refit) else None
+    rows = E.cross_validate(cached, features, MODEL_FAMILIES, id_col, label, refit=refits)
     board_rows = E.average_folds(rows, MODEL_FAMILIES)
     board = leaderboard_frame(spark, board_rows)
     if out_dir:
         write_leaderboard(board, os.path.join(out_dir, "leaderboard"))
         write_fold_reports(fold_rows_frame(spark, rows), os.path.join(out_dir, "fold_reports"))
-        if refit:
-            models, _ = E.refit_all(cached, features, MODEL_FAMILIES, id_col, label)
-            for family, model in models.items():
-                trees.save(model, os.path.join(out_dir, "models", family), features or [])
+        for family, model in (refits or {}).items():
+            trees.save(model, os.path.join(out_dir, "models", family), features or [])
     return board, board_rows
 
 
