@@ -7,11 +7,11 @@ decrease.  No bootstrap: each tree sees all training rows.  Trees grow until
 nodes are pure or every measure is constant in them.
 
 Growth follows the PLANET pattern (Panda et al., 2009).  While a node holds
-more than ``local_rows`` rows it is split by a distributed pass: one Spark job
-per level for all trees together, in which every task reduces its rows to
-per-(tree, node, candidate, side) class counts and measure bounds.  Nodes at
-or below ``local_rows`` rows are finished by ``groupBy(tree, node)`` grouped
-tasks, each holding at most ``local_rows`` rows.  Random draws come from
+more than ``local_rows`` rows (and always while it holds over a quarter of
+all rows) it is split by a distributed pass: one Spark job per level for all
+trees together, in which every task reduces its rows to per-(tree, node,
+candidate, side) class counts and measure bounds.  Smaller nodes are finished
+by ``groupBy(tree, node)`` grouped tasks, each holding a bounded share.  Random draws come from
 generators seeded by (seed, tree, node), so the forest does not depend on
 partitioning.
 """
@@ -168,6 +168,8 @@ def fit(df: DataFrame, features: list[str], label: str, trees: int = 100, seed:
                      *[F.min(c).alias(f"lo{i}") for i, c in enumerate(features)],
                      *[F.max(c).alias(f"hi{i}") for i, c in enumerate(features)]).first()
     n, n1 = int(stats["n"]), float(stats["n1"] or 0.0)
+    # No grouped task may hold more than a quarter of the rows, however small the input.
+    local_rows = min(local_rows, max(1, n // 4))
     forest = [Tree() for _ in range(trees)]
     # frontier[(tree, node)] = (rows, class-1 rows, lo, hi)
     frontier = {}
