@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodewatch.llm.components import component_roots
-from nodewatch.llm.corpus import text_slices, written
+from nodewatch.llm.corpus import row_key, text_slices, written
 from nodewatch.llm.shingles import HASH_BITS, mixed, segment_sums, set_digests, shingle_sets
 from nodewatch.sources.tables import read_table
 
@@ -128,17 +128,21 @@ def _sets_of(batch: pa.RecordBatch, k: int) -> Iterator[tuple[int, int, np.ndarr
 
 
 def shingled(docs: DataFrame, k: int) -> DataFrame:
-    """(doc_id, n_shingles, node) per document; node is the digest of its set, null for an empty set."""
+    """(doc_id, row, n_shingles, node) per document.
+
+    ``row`` is the key of its id and text, node the digest of its set and null
+    for an empty one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, sets, offsets in _sets_of(batch, k):
                 sizes = np.diff(offsets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, last - first), pa.array(sizes),
-                     pa.array(set_digests(sets, offsets), mask=sizes == 0)], ["doc_id", "n_shingles", "node"])
+                    [batch.column("doc_id").slice(first, last - first), batch.column("row").slice(first, last - first),
+                     pa.array(sizes), pa.array(set_digests(sets, offsets), mask=sizes == 0)], ["doc_id", "row", "n_shingles", "node"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long")
+    return docs.select("doc_id", row_key().alias("row"), "text").mapInArrow(run, "doc_id long, row long, n_shingles long, node long")
 
 
 def _entry_table(docs: DataFrame, k: int, percent: int) -> DataFrame:
@@ -279,6 +283,16 @@ def _links(meetings: DataFrame, sets: DataFrame, percent: int, block: int) -> Da
     return gathered.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long")
 
 
+def _grouped(docs: DataFrame, k: int, percent: int, block: int) -> DataFrame:
+    """(doc_id, row, n_shingles, root) per document; documents of a group have the same root, empty ones none."""
+    base = written(shingled(docs, k), "shingled")
+    meetings = written(_meetings(_entry_table(docs, k, percent)), "meetings")
+    nodes = meetings.select("node").union(meetings.select("center")).distinct()
+    holders = base.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
+    roots = component_roots(_links(meetings, _needed_sets(docs, holders, k), percent, block))
+    return base.join(roots, "node", "left").select("doc_id", "row", "n_shingles", F.coalesce("root", "node").alias("root"))
+
+
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, block: int = 1024) -> DataFrame:
     """Group documents whose sets of ``k``-word shingles are linked, directly or through others.
 
@@ -288,17 +302,24 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80, block: int
     of its own.  Repeated rows and repeated ids are documents like any other;
     a group whose ids are all null has a null component_id.
     """
-    base = written(shingled(docs, k), "shingled")
-    meetings = written(_meetings(_entry_table(docs, k, percent)), "meetings")
-    nodes = meetings.select("node").union(meetings.select("center")).distinct()
-    holders = base.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node", "left_semi")
-    roots = component_roots(_links(meetings, _needed_sets(docs, holders, k), percent, block))
-    grouped = base.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = _grouped(docs, k, percent, block)
     least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "root", "left").select(
         "doc_id", "n_shingles", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, block: int = 1024) -> DataFrame:
+    """``docs`` with one document of each group of ``similar_documents``, the one with the least doc_id.
+
+    All columns stay.  Rows with equal doc_id and text are one document, also
+    where the text has no words.
+    """
+    grouped = _grouped(docs, k, percent, block)
+    first = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row"))
+    kept = first.select("_row").union(grouped.where("root is null").select("row")).distinct()
+    return docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their three-word shingles."""
     return similar_documents(read_table(spark, data_dir, "documents"), k=3, percent=90)
