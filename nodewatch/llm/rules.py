@@ -7,6 +7,8 @@ or a question such as how many documents one rule alone rejects, needs no text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,13 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals"]
 
 #: A document fails a rule where its condition holds; the place in this list is the rule's bit.
-RULES = {
-    "few_words": "n_words < 50",
-    "repeated_words": "100 * n_repeat_words > 50 * n_words",
-    "symbols": "100 * n_symbols > 10 * n_words",
-    "repeated_lines": "n_dup_lines > 3 and 100 * n_dup_lines > 30 * n_lines",
-    "word_length": "word_chars < 3 * n_words or word_chars > 10 * n_words",
-    "capitals": "100 * n_capitals > 30 * word_chars",
+RULES: dict[str, Callable[[Column], Column]] = {
+    "few_words": lambda m: m["n_words"] < 50,
+    "repeated_words": lambda m: 100 * m["n_repeat_words"] > 50 * m["n_words"],
+    "symbols": lambda m: 100 * m["n_symbols"] > 10 * m["n_words"],
+    "repeated_lines": lambda m: (m["n_dup_lines"] > 3) & (100 * m["n_dup_lines"] > 30 * m["n_lines"]),
+    "word_length": lambda m: (m["word_chars"] < 3 * m["n_words"]) | (m["word_chars"] > 10 * m["n_words"]),
+    "capitals": lambda m: 100 * m["n_capitals"] > 30 * m["word_chars"],
 }
 #: Versions of the policy; documents that fail none of a version's rules are kept.
 POLICIES = {1: ["few_words", "repeated_words"], 2: list(RULES)}
@@ -35,54 +37,79 @@ def rule_mask(rules: list[str]) -> int:
     return sum(1 << list(RULES).index(rule) for rule in rules)
 
 
-def _removed(characters: str) -> Column:
-    return F.length("_text") - F.length(F.translate("_text", characters, ""))
-
-
-def measured(docs: DataFrame) -> DataFrame:
-    """Add the measures to ``docs``; its own columns of these names are replaced, a null text has no words."""
-    text = F.coalesce("text", F.lit(""))
-    words = F.filter(F.split(F.translate("_text", SPACES, " " * len(SPACES)), " +"), lambda w: w != "")
-    lines = F.filter(F.split("_text", "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    out = docs.drop(*MEASURES).withColumn("_text", text).withColumn("_words", words).withColumn("_lines", lines)
-    # One number per window of three words: the upper bits are their hash, the lower ones the place.  In order,
-    # windows with equal words are neighbours, which differ in the lower bits only.
-    out = out.withColumn("_places", F.expr("shiftleft(1L, cast(ceil(log2(size(_words) + 2)) as int)) - 1"))
-    out = out.withColumn("_windows", F.expr("""
-        if(size(_words) < 3, array(), sort_array(transform(sequence(0, size(_words) - 3),
-           i -> xxhash64(get(_words, i), get(_words, i + 1), get(_words, i + 2)) & ~_places | i)))"""))
-    out = out.withColumn("_repeats", F.expr("""
-        sort_array(transform(filter(_windows, (x, j) -> (x ^ get(_windows, j + 1)) between 0 and _places
-                                                     or (x ^ get(_windows, j - 1)) between 0 and _places),
-                             x -> x & _places))"""))
-    return out.select(
-        *docs.drop(*MEASURES).columns,
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(F.translate("_text", SPACES, "")).cast("long").alias("word_chars"),
-        _removed(SYMBOLS).cast("long").alias("n_symbols"),
-        F.size("_lines").cast("long").alias("n_lines"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        # Each repeated window covers its words up to the next repeated window, three at most.
-        F.expr("""aggregate(transform(_repeats, (x, j) -> least(3L, coalesce(get(_repeats, j + 1) - x, 3L))),
-                  0L, (total, n) -> total + n)""").alias("n_repeat_words"),
-        _removed(CAPITALS).cast("long").alias("n_capitals"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it occurs and wherever the optimizer moves the whole."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _repeated_words(words: Column) -> Column:
+    """Words in windows of three that occur twice or more.
+
+    Each window is one number: the upper bits are its hash, the lower ones its
+    place.  In order, windows with equal words are neighbours, which differ in
+    the lower bits only.  A repeated window covers its words up to the next
+    repeated one, three at most.
+    """
+    def window(place: Column, low: Column) -> Column:
+        return F.xxhash64(*(F.get(words, place + i) for i in range(3))).bitwiseAND(F.bitwise_not(low)).bitwiseOR(place)
+
+    def repeats(windows: Column, low: Column) -> Column:
+        same = [lambda x, i, by=by: x.bitwiseXOR(F.get(windows, i + by)).between(F.lit(0), low) for by in (1, -1)]
+        return F.array_sort(F.transform(F.filter(windows, lambda x, i: same[0](x, i) | same[1](x, i)), lambda x: x.bitwiseAND(low)))
+
+    def covered(places: Column) -> Column:
+        steps = F.transform(places, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - x, F.lit(3))))
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
+
+    low = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(words) + 2))).cast("long") - 1
+    counted = _let(low, lambda low: _let(
+        F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: window(i, low))),
+        lambda windows: _let(repeats(windows, low), covered)))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(counted)
+
+
+def measured() -> Column:
+    """All measures of the column text; a null text has no words."""
+    def removed(text: Column, characters: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, characters, ""))
+
+    def measures(text: Column) -> Column:
+        words = F.filter(F.split(F.translate(text, SPACES, " " * len(SPACES)), " +"), lambda w: w != "")
+        lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
+        of_words = _let(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated")))
+        of_lines = _let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated")))
+        return _let(F.struct(of_words.alias("w"), of_lines.alias("l")), lambda m: F.struct(*(
+            value.cast("long").alias(name) for name, value in zip(MEASURES, [
+                m["w"]["n"], F.length(F.translate(text, SPACES, "")), removed(text, SYMBOLS), m["l"]["n"], m["l"]["repeated"],
+                m["w"]["repeated"], removed(text, CAPITALS)]))))
+
+    return _let(F.coalesce("text", F.lit("")), measures)
+
+
+def failures(measures: Column) -> Column:
+    """The sum of the failed rules' bits."""
+    bits = [F.when(rule(measures), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, rule in enumerate(RULES.values())]
+    return sum(bits[1:], bits[0])
 
 
 def ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with its measures and ``failures``, the sum of the failed rules' bits."""
-    bits = [F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, condition in enumerate(RULES.values())]
-    return measured(docs).withColumn("failures", sum(bits[1:], bits[0]))
+    """``docs`` with the column ledger: its measures, and failures with a bit per failed rule.
+
+    A column of this name in ``docs`` is replaced.
+    """
+    judged = _let(measured(), lambda m: F.struct(*(m[name].alias(name) for name in MEASURES), failures(m).alias("failures")))
+    return docs.withColumn("ledger", judged)
 
 
 def passes(version: int = 2) -> Column:
     """Whether a ledger's row is kept by a version of the policy."""
-    return F.col("failures").bitwiseAND(F.lit(rule_mask(POLICIES[version]))) == 0
+    return F.col("ledger.failures").bitwiseAND(F.lit(rule_mask(POLICIES[version]))) == 0
 
 
 def ablation(rows: DataFrame, version: int = 2) -> DataFrame:
     """Per rule of a version: documents that fail it, and those that no other rule rejects."""
     mask = rule_mask(POLICIES[version])
-    counts = rows.groupBy(F.col("failures").bitwiseAND(F.lit(mask)).alias("failures")).count()
+    counts = rows.groupBy(F.col("ledger.failures").bitwiseAND(F.lit(mask)).alias("failures")).count()
     rules = F.explode(F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(rule_mask([rule])).alias("bit")) for rule in POLICIES[version])))
     return counts.select("*", rules.alias("r")).groupBy("r.rule").agg(
         F.sum(F.when(F.col("failures").bitwiseAND(F.col("r.bit")) != 0, F.col("count")).otherwise(0)).alias("fails"),
@@ -96,4 +123,4 @@ def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     rows are judged alike, a null or empty text fails for its few words.
     """
     rows = ledger(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return rows.select("doc_id", *MEASURES, (~passes(1)).alias("base_failed"), passes().alias("kept"), "failures")
+    return rows.select("doc_id", "ledger.*", (~passes(1)).alias("base_failed"), passes().alias("kept"))
