@@ -51,6 +51,7 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     owner = np.repeat(np.arange(len(counts)), counts)
     # The hash at a word's first byte decides whether the word begins a chunk.
     cut = (gear_hash(data)[starts] >> _U(48)) % _U(WORDS_A_CHUNK) == 0
+    cut &= starts - offsets[owner] >= 64 // GEAR_SHIFT  # before, it has seen other texts
     cut[first[:-1][counts > 0]] = True
     place = np.arange(len(words)) - np.maximum.accumulate(np.where(cut, np.arange(len(words)), 0))
     heads = np.flatnonzero(place % MOST_WORDS == 0)
