@@ -36,8 +36,11 @@ class Tree:
     right: list = field(default_factory=list)
     value: list = field(default_factory=list)
     gain: list = field(default_factory=list)
+    #: 1 for the root, 2p and 2p + 1 below p: draws depend on it, not on when a node was grown.
+    path: list = field(default_factory=list)
 
-    def add(self, value: float) -> int:
+    def add(self, value: float, path: int = 0) -> int:
+        self.path.append(path)
         self.feature.append(-1)
         self.threshold.append(0.0)
         self.left.append(-1)
@@ -84,11 +87,11 @@ def _candidates(rng, lo: np.ndarray, hi: np.ndarray, k: int):
     return out
 
 
-def _grow_local(x: np.ndarray, y: np.ndarray, seed: int, tree: int, node: int, k: int):
-    """Grow the subtree of one small node in memory; returns node records with local ids."""
+def _grow_local(x: np.ndarray, y: np.ndarray, seed: int, tree: int, root: int, k: int):
+    """Grow the subtree of one small node in memory; returns node records with local ids.  ``root`` is its path."""
     records = []
 
-    def build(rows: np.ndarray, local: int, counter: list) -> None:
+    def build(rows: np.ndarray, local: int, path: int, counter: list) -> None:
         n1 = float(y[rows].sum())
         n = len(rows)
         rec = {"local": local, "feature": -1, "threshold": 0.0, "left": -1, "right": -1,
@@ -96,7 +99,7 @@ def _grow_local(x: np.ndarray, y: np.ndarray, seed: int, tree: int, node: int, k
         records.append(rec)
         if n < 2 or n1 in (0.0, float(n)):
             return
-        rng = np.random.default_rng([seed, tree, node, local])
+        rng = np.random.default_rng([seed, tree, path])
         xs = x[rows]
         cands = _candidates(rng, xs.min(axis=0), xs.max(axis=0), k)
         if not cands:
@@ -116,12 +119,12 @@ def _grow_local(x: np.ndarray, y: np.ndarray, seed: int, tree: int, node: int, k
         rec.update(feature=f, threshold=t, gain=dec)
         counter[0] += 1
         rec["left"] = counter[0]
-        build(rows[m], counter[0], counter)
+        build(rows[m], counter[0], 2 * path, counter)
         counter[0] += 1
         rec["right"] = counter[0]
-        build(rows[~m], counter[0], counter)
+        build(rows[~m], counter[0], 2 * path + 1, counter)
 
-    build(np.arange(len(y)), 0, [0])
+    build(np.arange(len(y)), 0, root, [0])
     return records
 
 
@@ -168,15 +171,13 @@ def fit(df: DataFrame, features: list[str], label: str, trees: int = 100, seed:
                      *[F.min(c).alias(f"lo{i}") for i, c in enumerate(features)],
                      *[F.max(c).alias(f"hi{i}") for i, c in enumerate(features)]).first()
     n, n1 = int(stats["n"]), float(stats["n1"] or 0.0)
-    # No grouped task may hold more than a quarter of the rows, however small the input.
-    local_rows = min(local_rows, max(1, n // 4))
     forest = [Tree() for _ in range(trees)]
     # frontier[(tree, node)] = (rows, class-1 rows, lo, hi)
     frontier = {}
     lo = np.array([stats[f"lo{i}"] for i in range(p)], dtype=float)
     hi = np.array([stats[f"hi{i}"] for i in range(p)], dtype=float)
     for t in range(trees):
-        root = forest[t].add(n1 / n if n else 0.0)
+        root = forest[t].add(n1 / n if n else 0.0, 1)
         frontier[(t, root)] = (n, n1, lo, hi)
 
     while True:
@@ -185,7 +186,7 @@ def fit(df: DataFrame, features: list[str], label: str, trees: int = 100, seed:
             break
         plans = {}
         for (t, node), (cnt, c1, nlo, nhi) in big.items():
-            cands = _candidates(np.random.default_rng([seed, t, node, 0]), nlo, nhi, k)
+            cands = _candidates(np.random.default_rng([seed, t, forest[t].path[node]]), nlo, nhi, k)
             if cands:
                 plans[(t, node)] = cands
         for key in big:
@@ -210,8 +211,8 @@ def fit(df: DataFrame, features: list[str], label: str, trees: int = 100, seed:
             dec, f, thr, ((l0, l1, llo, lhi), (r0, r1, rlo, rhi)) = best
             tree = forest[t]
             tree.feature[node], tree.threshold[node], tree.gain[node] = f, thr, dec
-            left = tree.add(l1 / (l0 + l1))
-            right = tree.add(r1 / (r0 + r1))
+            left = tree.add(l1 / (l0 + l1), 2 * tree.path[node])
+            right = tree.add(r1 / (r0 + r1), 2 * tree.path[node] + 1)
             tree.left[node], tree.right[node] = left, right
             frontier[(t, left)] = (l0 + l1, l1, llo, lhi)
             frontier[(t, right)] = (r0 + r1, r1, rlo, rhi)
@@ -294,6 +295,7 @@ def _finish_locally(data: DataFrame, features: list[str], forest: list[Tree], sm
     """Grow every small frontier node's subtree in one grouped task per (tree, node)."""
     arrays = [t.arrays() for t in forest]
     wanted = {}
+    paths = {(t, node): forest[t].path[node] for t, node in small}
     for t, node in small:
         wanted.setdefault(t, set()).add(node)
     cols = list(features)
@@ -324,7 +326,7 @@ def _finish_locally(data: DataFrame, features: list[str], forest: list[Tree], sm
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         t, node = int(pdf["t"].iat[0]), int(pdf["node"].iat[0])
         x = pdf[[f"x{i}" for i in range(p)]].to_numpy()
-        recs = _grow_local(x, pdf["y"].to_numpy(), seed, t, node, k)
+        recs = _grow_local(x, pdf["y"].to_numpy(), seed, t, paths[t, node], k)
         out = pd.DataFrame(recs)
         out.insert(0, "node", node)
         out.insert(0, "t", t)

@@ -167,49 +167,54 @@ def cv_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vector_buffer(buffer: DataFrame) -> DataFrame:
-    """Buffer rows without null labels or features, with an MLlib vector.
-
-    A buffer can span a change of feature set (vectors of different
-    lengths); a model needs one layout, so only rows of the buffer's most
-    common feature set (ties by the larger config_id) are kept.
-    """
+    """Buffer rows without null labels or features, with an MLlib vector."""
     usable = buffer.where(
         F.col("label").isNotNull() & F.col("features").isNotNull()
         & ~F.exists("features", lambda x: x.isNull())
     )
-    if "config_id" in buffer.columns:
-        keys = [c for c in ("topic", "generation") if c in buffer.columns]
-        counts = usable.groupBy(*keys, "config_id").count()
-        dominant = counts.groupBy(*keys).agg(
-            F.max_by("config_id", F.struct("count", "config_id")).alias("config_id")
-        )
-        usable = usable.join(dominant, [*keys, "config_id"], "left_semi")
     return usable.withColumn("features", array_to_vector("features"))
 
 
+def buffer_layouts(buffer: DataFrame, feature_sets: DataFrame, keys: list[str]) -> dict[tuple, list[str]]:
+    """One feature list per buffer: the measures of the latest set attached in it that names any.
+
+    A buffer can span a change of feature set, but a model needs one layout.
+    ``keys`` tell buffers apart; there are as many rows as buffers.
+    """
+    sets = feature_sets.select("config_id", "published_at", F.filter("features", lambda f: f.isin(MEASURES)).alias("_names"))
+    latest = buffer.join(sets.where(F.size("_names") > 0), "config_id").groupBy(*keys).agg(
+        F.max_by("_names", F.struct("published_at", "config_id")).alias("names"))
+    return {tuple(r[k] for k in keys): r["names"] for r in latest.collect()}
+
+
+def in_layout(buffer: DataFrame, names: list[str]) -> DataFrame:
+    """Every buffered record read in one layout from its own ``msg_value``, complete rows only."""
+    read = M.object_records(buffer).withColumn("features", M.feature_vector_literal(F.col("_doc"), names))
+    return _vector_buffer(read).select("offset_id", "features", F.col("label").cast("double").alias("label"))
+
+
 def topic_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per selector topic with a full buffer: five families fitted and scored on the buffer."""
     msgs = read_table(spark, data_dir, "sensor_messages")
     n = MP.buffer_size_for(msgs)
-    buffers = MP.topic_training_buffers(spark, data_dir, n).cache()
+    buffers = MP.topic_training_buffers(spark, data_dir, n).join(msgs.select("offset_id", "msg_value"), "offset_id").cache()
+    layouts = buffer_layouts(buffers, read_table(spark, data_dir, "feature_sets"), ["topic"])
     full = [r["topic"] for r in buffers.groupBy("topic").count().where(F.col("count") >= n).collect()]
     out_dir = shared_work_dir(spark, "topic_leaderboard")
 
     def task(topic: str):
         def run():
-            data = _vector_buffer(buffers.where(F.col("topic") == topic)).withColumn(
-                "label", F.col("label").cast("double")
-            ).select("offset_id", "features", "label").cache()
+            data = in_layout(buffers.where(F.col("topic") == topic), layouts[topic,]).cache()
             models, seconds = E.refit_all(data, None, MODEL_FAMILIES, "offset_id", "label", rebalance=False)
             out = []
             for family in MODEL_FAMILIES:
-                trees.save(models[family], os.path.join(out_dir, topic, family), [])
+                trees.save(models[family], os.path.join(out_dir, topic, family), layouts[topic,])
                 metrics = E.weighted_row(trees.score(models[family], data))
                 out.append({"topic": topic, "model": family, **metrics, "training_time": seconds[family]})
             return out
         return run
 
-    rows = [r for batch in E.run_parallel([task(t) for t in sorted(full)]) for r in batch]
+    rows = [r for batch in E.run_parallel([task(t) for t in sorted(full) if (t,) in layouts]) for r in batch]
     board = spark.createDataFrame(
         [(r["topic"], r["model"], "train", r["accuracy"], r["precision"], r["recall"], r["f1"],
           r["training_time"]) for r in rows],

@@ -21,7 +21,7 @@ from nodewatch.models import trees
 from nodewatch.operators import messages as M
 from nodewatch.operators.ordinals import with_ordinal
 from nodewatch.plans import messages as MP
-from nodewatch.plans.models import _vector_buffer
+from nodewatch.plans.models import buffer_layouts, in_layout
 from nodewatch.schema import MODEL_FAMILIES
 from nodewatch.session import shared_work_dir
 from nodewatch.sources.tables import read_table
@@ -80,35 +80,29 @@ def drift_retrain_per_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = read_table(spark, data_dir, "sensor_messages")
     n = MP.buffer_size_for(msgs)
     gens = generations(spark, data_dir)
-    fields = M.as_map(F.col("msg_value"))
-    vectors = gens.select(
-        "topic", "generation", "offset_id", "config_id",
-        M.feature_vector_dynamic(fields, F.col("features")).alias("features"),
-        M.label_of(F.col("_doc")).alias("label"),
-    )
+    vectors = gens.select("topic", "generation", "offset_id", "config_id", "msg_value", M.label_of(F.col("_doc")).alias("label"))
     buffered = with_ordinal(vectors, ["offset_id"], ["topic", "generation"], name="ordinal").where(
         F.col("ordinal") <= n
     ).cache()
     full = buffered.groupBy("topic", "generation").count().where(F.col("count") >= n).collect()
+    layouts = buffer_layouts(buffered, read_table(spark, data_dir, "feature_sets"), ["topic", "generation"])
     out_dir = shared_work_dir(spark, "drift_retrain")
 
     def task(topic: str, gen: int):
         def run():
-            data = _vector_buffer(buffered.where((F.col("topic") == topic) & (F.col("generation") == gen)))
-            data = data.withColumn("label", F.col("label").cast("double")).select("offset_id", "features", "label")
-            data = data.cache()
+            data = in_layout(buffered.where((F.col("topic") == topic) & (F.col("generation") == gen)), layouts[topic, gen]).cache()
             if data.count() == 0:
                 return []
             models, seconds = E.refit_all(data, None, MODEL_FAMILIES, "offset_id", "label", rebalance=False)
             out = []
             for family in MODEL_FAMILIES:
-                trees.save(models[family], os.path.join(out_dir, topic, f"generation={gen}", family), [])
+                trees.save(models[family], os.path.join(out_dir, topic, f"generation={gen}", family), layouts[topic, gen])
                 out.append({"topic": topic, "generation": gen, "model": family,
                             **E.weighted_row(trees.score(models[family], data)), "training_time": seconds[family]})
             return out
         return run
 
-    rows = [r for batch in E.run_parallel([task(r["topic"], r["generation"]) for r in full]) for r in batch]
+    rows = [r for batch in E.run_parallel([task(r["topic"], r["generation"]) for r in full if (r["topic"], r["generation"]) in layouts]) for r in batch]
     return spark.createDataFrame(
         [(r["topic"], r["generation"], r["model"], r["accuracy"], r["precision"], r["recall"], r["f1"],
           r["training_time"]) for r in rows],

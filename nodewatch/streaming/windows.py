@@ -69,6 +69,8 @@ def process_batch(batch: DataFrame, batch_id: int, root: str, size: int, keys: S
     rest = tagged.where(~F.col("_full")).select(*keys, "pred_id", LABEL, "prediction")
     new_done = tagged.groupBy(*keys).agg(
         (F.max("_done") + F.max(full_windows)).cast("bigint").alias("done"))
+    if not keys:  # a batch without usable rows, and nothing carried, leaves the count as it was
+        new_done = new_done.select(F.coalesce("done", F.lit(prior["done"] if prior else 0).cast("bigint")).alias("done"))
     if keys:
         new_done = done.join(new_done.select(*keys), keys, "left_anti").unionByName(new_done)
     state.write_batch(emitted, out_path, batch_id)

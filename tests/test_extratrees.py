@@ -38,3 +38,9 @@ def test_forest_ignores_partitioning(spark, planted):
     for ta, tb in zip(a.trees, b.trees):
         assert ta.feature == tb.feature
         assert np.allclose(ta.threshold, tb.threshold)
+
+
+def test_forest_ignores_where_growth_turns_local(spark, planted):
+    x = np.random.default_rng(1).uniform(0, 10, size=(500, 4))
+    first, second, third = (_fit(planted, n).probability(x) for n in (10_000, 150, 40))
+    assert (first == second).all() and (second == third).all()
