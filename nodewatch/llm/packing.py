@@ -24,7 +24,6 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nodewatch.llm.bpe import default_tokenizer, encoded_texts, encoder_for, packed, read_specification
 from nodewatch.llm.corpus import numbered, written
