@@ -1,14 +1,18 @@
 """Histogram gradient boosting on Spark, first or second order, depth-wise or best-first.
 
 Measures are cut into quantile bins once and every partition of training
-rows becomes one cached block of bin indices.  Each Spark pass is one job over
-those blocks in which every task builds, for every model being fitted and
-every node being evaluated, histograms of gradient sums, Hessian sums and row
-weights per (measure, bin); the driver adds the per-task histograms (a fixed
-size per node, independent of the rows) and picks splits.  Several models (cross-validation folds, families) share every
-pass; a model's training rows are given by a per-row weight, so exclusion of
+rows becomes one block of bin indices.  A pass over the blocks builds, for
+every model being fitted and every node being evaluated, histograms of gradient
+sums, Hessian sums and row weights per (measure, bin), from which splits are
+picked.  A model's training rows are given by a per-row weight, so exclusion of
 a fold, rebalancing copies and bagging are weights, not copies of the data.
 
+Where the rows make one block (``ROWS_PER_TASK``), each model is fitted in a
+task of its own, all side by side.  Beyond that, every pass is one Spark job
+over the cached blocks that all models share; executors add up the histograms,
+whose size doesn't depend on the rows.  Both ways grow the same trees,
+but for the rounding of sums.
+
 Growth:
 
 * depth-wise: all nodes of a level are evaluated in one pass;
@@ -17,7 +21,7 @@ Growth:
   be split as soon as it is chosen and the split order is exactly best-first.
 
 Each block also carries every model's margins; after a round the blocks are
-advanced by the new trees (one narrow job) and their lineage is cut by a
+advanced by the new trees and, on the cluster, their lineage is cut by a
 reliable checkpoint every few rounds, so a lost executor recomputes a short
 chain.
 """
@@ -25,10 +29,13 @@ chain.
 from __future__ import annotations
 
 import math
+import time
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,6 +102,8 @@ def _grad_hess(loss: str, y: np.ndarray, margin: np.ndarray):
 class ModelState:
     params: BoostParams
     base: float
+    number: int = 0  # place among the models fitted together; seeds the draws of measures
+    seconds: float = 0.0
     trees: list = field(default_factory=list)
     features: list = field(default_factory=list)  # allowed measure indices per tree
     current: BTree | None = None
@@ -121,23 +130,28 @@ def bag_mask(ids: np.ndarray, seed: int, draw: int, share: float) -> np.ndarray:
     return (u >> np.uint64(11)).astype(np.float64) / float(1 << 53) < share
 
 
-def _blocks_fn(cuts: list, p: int, wcols: list, bases: list):
-    """Turn a partition of training rows into one block of binned measures, labels, weights, ids."""
+def _binned(data: DataFrame, cuts: list, wcols: list, bases: list) -> RDD:
+    """One block of binned measures, labels, weights, ids and margins per partition that has rows."""
     cut_arrays = [np.asarray(c, float) for c in cuts]
+    bin_type = np.min_scalar_type(max(len(c) for c in cuts))
 
-    def run(rows):
-        rows = list(rows)
-        if not rows:
-            return []
-        x = np.array([[r[f"x{j}"] for j in range(p)] for r in rows], dtype=float)
-        xb = np.column_stack([np.searchsorted(cut_arrays[j], x[:, j], side="right") for j in range(p)])
-        y = np.array([r["_y"] for r in rows], dtype=float)
-        w = np.array([[r[c] for c in wcols] for r in rows], dtype=float)
-        ids = np.array([r["_id"] for r in rows], dtype=np.int64)
-        margins = np.tile(np.asarray(bases, dtype=float), (len(rows), 1))
-        return [(xb.astype(np.int32), y, w, ids, margins)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            column = {n: batch.column(n).to_numpy(zero_copy_only=False) for n in batch.schema.names}
+            xb = [np.searchsorted(c, column[f"x{j}"], side="right").astype(bin_type) for j, c in enumerate(cut_arrays)]
+            parts.append((np.column_stack(xb), column["_y"], np.column_stack([column[c] for c in wcols]), column["_id"]))
+        if sum(len(part[1]) for part in parts):
+            block = [np.concatenate(arrays).tobytes() for arrays in zip(*parts)]
+            yield pa.RecordBatch.from_arrays([pa.array([b], pa.binary()) for b in block], ["x", "y", "w", "id"])
 
-    return run
+    def block(row):
+        y = np.frombuffer(row["y"])
+        xb = np.frombuffer(row["x"], bin_type).reshape(len(y), -1)
+        w = np.frombuffer(row["w"]).reshape(len(y), -1)
+        return xb, y, w, np.frombuffer(row["id"], np.int64), np.tile(np.asarray(bases, float), (len(y), 1))
+
+    return data.mapInArrow(run, "x binary, y binary, w binary, id binary").rdd.map(block)
 
 
 def _advance_fn(trees: list, lrs: list):
@@ -155,46 +169,77 @@ def _advance_fn(trees: list, lrs: list):
 
 
 def _pass_fn(p: int, nbins: int, states: list, evaluate: list, weight_index: list, bagging: list):
-    """The task function of one pass: histograms for the requested nodes of every model."""
+    """The work of one pass on a block: per model, histograms of the requested nodes and the seconds they took."""
     # Capture only what a pass needs: the trees being grown, not the finished ones.
     partial = [s.current.arrays() if s.current is not None else None for s in states]
     losses = [s.params.loss for s in states]
-    n_models = len(states)
-
-    def run(part, blocks):
-        out = []
-        for xb, y, wmat, ids, margins in blocks:
-            for m in range(n_models):
-                nodes = evaluate[m]
-                if not nodes:
-                    continue
-                margin = margins[:, m]
-                w = wmat[:, weight_index[m]]
-                if bagging[m] is not None:
-                    seed, draw, share = bagging[m]
-                    w = np.where(bag_mask(ids, seed, draw, share), w, 0.0)
-                g, h = _grad_hess(losses[m], y, margin)
-                where = route(partial[m], xb)
-                slot = np.full(max(int(where.max()), max(nodes)) + 1, -1, dtype=np.int64)
-                slot[np.asarray(nodes)] = np.arange(len(nodes))
-                pos = slot[where]
-                use = (pos >= 0) & (w > 0)
-                if not use.any():
-                    continue
-                keys = ((pos[use][:, None] * p + np.arange(p)[None, :]) * nbins + xb[use]).ravel()
-                size = len(nodes) * p * nbins
-                wu = w[use]
-                hist = np.stack([
-                    np.bincount(keys, weights=np.repeat(g[use] * wu, p), minlength=size),
-                    np.bincount(keys, weights=np.repeat(h[use] * wu, p), minlength=size),
-                    np.bincount(keys, weights=np.repeat(wu, p), minlength=size),
-                ])
-                out.append((m, hist.tobytes()))
+
+    def histograms(m: int, block: tuple) -> np.ndarray:
+        xb, y, wmat, ids, margins = block
+        nodes = evaluate[m]
+        w = wmat[:, weight_index[m]]
+        if bagging[m] is not None:
+            seed, draw, share = bagging[m]
+            w = np.where(bag_mask(ids, seed, draw, share), w, 0.0)
+        where = route(partial[m], xb)
+        slot = np.full(max(int(where.max()), max(nodes)) + 1, -1, dtype=np.int64)
+        slot[np.asarray(nodes)] = np.arange(len(nodes))
+        pos = slot[where]
+        use = np.flatnonzero((pos >= 0) & (w > 0))
+        g, h = _grad_hess(losses[m], y[use], margins[use, m])
+        keys = ((pos[use][:, None] * p + np.arange(p)[None, :]) * nbins + xb[use]).ravel()
+        return np.stack([np.bincount(keys, weights=np.repeat(v, p), minlength=len(nodes) * p * nbins)
+                         for v in (g * w[use], h * w[use], w[use])])
+
+    def run(block: tuple) -> dict:
+        out = {}
+        for m in range(len(states)):
+            if evaluate[m]:
+                start = time.perf_counter()
+                found = histograms(m, block)
+                out[m] = (found, time.perf_counter() - start)
         return out
 
     return run
 
 
+def _added(total: dict, more: dict) -> dict:
+    """Sums of two results of a pass."""
+    return total | {m: (total[m][0] + h, total[m][1] + s) if m in total else (h, s) for m, (h, s) in more.items()}
+
+
+class _SharedBlocks:
+    """Blocks spread over the executors; a pass is a Spark job."""
+
+    def __init__(self, blocks: RDD):
+        self.blocks, self.turn = blocks.cache(), 0
+
+    def total(self, work: Callable[[tuple], dict]) -> dict:
+        return self.blocks.treeAggregate({}, lambda total, block: _added(total, work(block)), _added)
+
+    def advance(self, step: Callable[[tuple], tuple]) -> None:
+        self.turn += 1
+        advanced = self.blocks.map(step).cache()
+        if self.turn % CHECKPOINT_EVERY == 0:
+            advanced.checkpoint()
+        advanced.count()
+        self.blocks.unpersist()
+        self.blocks = advanced
+
+
+class _OwnBlock:
+    """The only block, held by the task that fits a model."""
+
+    def __init__(self, block: tuple):
+        self.block = block
+
+    def total(self, work: Callable[[tuple], dict]) -> dict:
+        return work(self.block)
+
+    def advance(self, step: Callable[[tuple], tuple]) -> None:
+        self.block = step(self.block)
+
+
 def _best_split(hist: np.ndarray, params: BoostParams, allowed: np.ndarray):
     """(gain, feature, bin, left stats, right stats) of the best split of one node's histogram."""
     g, h, c = hist  # each (p, bins)
@@ -273,10 +318,8 @@ def fit_many(df: DataFrame, features: list[str], label: str, specs: list[tuple[B
     unique integer row key used for seeded bagging draws.  ``cuts`` (bin
     edges per measure) default to approximate quantiles of the rows.
 
-    The rows are binned once into one numpy block per partition, cached as an
-    RDD: each pass is then a ``mapPartitionsWithIndex`` that builds histograms,
-    the per-partition imperative step that tree learners need, without
-    re-planning a query or re-converting rows on every pass.
+    Each model's ``state.seconds`` is the time that its own fit took; where
+    models share passes, their histograms' times divide the whole.
     """
     p = len(features)
     wcols = list(dict.fromkeys(w for _, w in specs))
@@ -295,7 +338,7 @@ def fit_many(df: DataFrame, features: list[str], label: str, specs: list[tuple[B
     stats = data.agg(*[F.sum(F.col(w) * F.col("_y")).alias(f"s{i}") for i, w in enumerate(wcols)],
                      *[F.sum(F.col(w)).alias(f"n{i}") for i, w in enumerate(wcols)]).first()
     states = []
-    for params, w in specs:
+    for number, (params, w) in enumerate(specs):
         i = wcols.index(w)
         mean = (stats[f"s{i}"] or 0.0) / max(stats[f"n{i}"] or 0.0, 1e-12)
         if params.loss == "logistic":
@@ -303,56 +346,77 @@ def fit_many(df: DataFrame, features: list[str], label: str, specs: list[tuple[B
             base = math.log(mean / (1 - mean))
         else:
             base = mean
-        states.append(ModelState(params, base))
+        states.append(ModelState(params, base, number))
     weight_index = [wcols.index(w) for _, w in specs]
-    blocks = data.rdd.mapPartitions(_blocks_fn(cuts, p, wcols, [s.base for s in states])).cache()
-    lrs = [s.params.learning_rate for s in states]
+    blocks = _binned(data, cuts, wcols, [s.base for s in states])
+    if rows <= ROWS_PER_TASK:
+        states = _fit_apart(blocks, states, p, nbins, weight_index)
+    else:
+        start = time.perf_counter()
+        shared = _SharedBlocks(blocks)
+        _boost(shared, states, p, nbins, weight_index)
+        shared.blocks.unpersist()
+        scale = (time.perf_counter() - start) / max(sum(s.seconds for s in states), 1e-12)
+        for s in states:
+            s.seconds *= scale
+    return [BoostedModel(s, cuts, list(features)) for s in states]
+
+
+def _fit_apart(blocks: RDD, states: list, p: int, nbins: int, weight_index: list) -> list:
+    """Fit every model in a task of its own; the broadcast block has ``ROWS_PER_TASK`` rows at most."""
+    held = blocks.collect()
+    if not held:
+        return states
+    sc = blocks.context
+    shared = sc.broadcast(held[0])
+
+    def fit(state: ModelState) -> ModelState:
+        start = time.perf_counter()
+        xb, y, w, ids, margins = shared.value
+        own = w[:, weight_index[state.number]]
+        used = own > 0
+        _boost(_OwnBlock((xb[used], y[used], own[used, None], ids[used], margins[used, state.number, None])), [state], p, nbins, [0])
+        state.seconds = time.perf_counter() - start
+        return state
+
+    fitted = sc.parallelize(states, len(states)).map(fit).collect()
+    shared.unpersist()
+    return fitted
+
+
+def _boost(blocks: _SharedBlocks | _OwnBlock, states: list, p: int, nbins: int, weight_index: list) -> None:
+    """Grow all rounds of the models, which share every pass."""
     max_rounds = max(s.params.rounds for s in states)
     for r in range(max_rounds):
         active = [m for m, s in enumerate(states) if len(s.trees) < s.params.rounds]
-        if not active:
-            break
-        bagging = [
-            (prm.seed, r // max(prm.bag_every, 1), prm.subsample) if prm.subsample < 1.0 else None
-            for prm, _ in specs
-        ]
+        bagging = [(s.params.seed, r // max(s.params.bag_every, 1), s.params.subsample) if s.params.subsample < 1.0 else None
+                   for s in states]
         for m in active:
             s = states[m]
             s.current = BTree()
             s.current.add()
             k = max(1, int(round(s.params.colsample * p)))
-            allowed = np.zeros(p, bool)
+            allowed = np.ones(p, bool)
             if k < p:
-                allowed[np.random.default_rng([s.params.seed, r, m]).permutation(p)[:k]] = True
-            else:
-                allowed[:] = True
+                allowed[np.random.default_rng([s.params.seed, r, s.number]).permutation(p)[k:]] = False
             s.features.append(allowed)
         _grow_round(blocks, states, active, p, nbins, weight_index, bagging)
         for m in active:
             states[m].trees.append(states[m].current)
             states[m].current = None
         if r + 1 < max_rounds:
-            advanced = blocks.map(_advance_fn([(m, states[m].trees[-1]) for m in active], lrs)).cache()
-            if (r + 1) % CHECKPOINT_EVERY == 0:
-                advanced.checkpoint()
-            advanced.count()
-            blocks.unpersist()
-            blocks = advanced
-    blocks.unpersist()
-    return [BoostedModel(s, cuts, list(features)) for s in states]
+            blocks.advance(_advance_fn([(m, states[m].trees[-1]) for m in active], [s.params.learning_rate for s in states]))
 
 
 def _evaluate(blocks, states, p, nbins, weight_index, bagging, evaluate):
-    fn = _pass_fn(p, nbins, states, evaluate, weight_index, bagging)
-    summed = {}
-    for m, blob in blocks.mapPartitionsWithIndex(fn).collect():
-        h = np.frombuffer(blob, dtype=np.float64).reshape(3, -1)
-        summed[m] = h if m not in summed else summed[m] + h
+    summed = blocks.total(_pass_fn(p, nbins, states, evaluate, weight_index, bagging))
     result = {}
     for m, nodes in enumerate(evaluate):
         if not nodes:
             continue
-        h = summed.get(m, np.zeros((3, len(nodes) * p * nbins))).reshape(3, len(nodes), p, nbins)
+        h, seconds = summed.get(m, (np.zeros((3, len(nodes) * p * nbins)), 0.0))
+        states[m].seconds += seconds
+        h = h.reshape(3, len(nodes), p, nbins)
         for i, node in enumerate(nodes):
             result[(m, node)] = h[:, i]
     return result
