@@ -8,7 +8,8 @@ picked.  A model's training rows are given by a per-row weight, so exclusion of
 a fold, rebalancing copies and bagging are weights, not copies of the data.
 
 Where the rows make one block (``ROWS_PER_TASK``), each model is fitted in a
-task of its own, all side by side.  Beyond that, every pass is one Spark job
+task of its own, all side by side; the larger child's histogram is then the
+parent's without the smaller child's.  Beyond that, every pass is one Spark job
 over the cached blocks that all models share; executors add up the histograms,
 whose size doesn't depend on the rows.  Both ways grow the same trees,
 but for the rounding of sums.
@@ -28,6 +29,7 @@ chain.
 
 from __future__ import annotations
 
+import heapq
 import math
 import time
 from collections.abc import Callable, Iterator
@@ -55,6 +57,7 @@ class BoostParams:
     subsample: float = 1.0
     bag_every: int = 1
     seed: int = 42
+    measures: tuple[int, ...] | None = None  # places of the measures that may split; all if None
 
 
 @dataclass
@@ -130,8 +133,8 @@ def bag_mask(ids: np.ndarray, seed: int, draw: int, share: float) -> np.ndarray:
     return (u >> np.uint64(11)).astype(np.float64) / float(1 << 53) < share
 
 
-def _binned(data: DataFrame, cuts: list, wcols: list, bases: list) -> RDD:
-    """One block of binned measures, labels, weights, ids and margins per partition that has rows."""
+def _blocks(data: DataFrame, cuts: list, wcols: list) -> RDD:
+    """One block of binned measures, labels, weights and ids per partition that has rows."""
     cut_arrays = [np.asarray(c, float) for c in cuts]
     bin_type = np.min_scalar_type(max(len(c) for c in cuts))
 
@@ -149,7 +152,7 @@ def _binned(data: DataFrame, cuts: list, wcols: list, bases: list) -> RDD:
         y = np.frombuffer(row["y"])
         xb = np.frombuffer(row["x"], bin_type).reshape(len(y), -1)
         w = np.frombuffer(row["w"]).reshape(len(y), -1)
-        return xb, y, w, np.frombuffer(row["id"], np.int64), np.tile(np.asarray(bases, float), (len(y), 1))
+        return xb, y, w, np.frombuffer(row["id"], np.int64)
 
     return data.mapInArrow(run, "x binary, y binary, w binary, id binary").rdd.map(block)
 
@@ -209,10 +212,11 @@ def _added(total: dict, more: dict) -> dict:
 
 
 class _SharedBlocks:
-    """Blocks spread over the executors; a pass is a Spark job."""
+    """Blocks spread over the executors, with the margins of all models; a pass is a Spark job."""
 
-    def __init__(self, blocks: RDD):
-        self.blocks, self.turn = blocks.cache(), 0
+    def __init__(self, blocks: RDD, bases: list[float]):
+        self.blocks = blocks.map(lambda block: (*block, np.tile(bases, (len(block[1]), 1)))).cache()
+        self.turn = 0
 
     def total(self, work: Callable[[tuple], dict]) -> dict:
         return self.blocks.treeAggregate({}, lambda total, block: _added(total, work(block)), _added)
@@ -227,19 +231,6 @@ class _SharedBlocks:
         self.blocks = advanced
 
 
-class _OwnBlock:
-    """The only block, held by the task that fits a model."""
-
-    def __init__(self, block: tuple):
-        self.block = block
-
-    def total(self, work: Callable[[tuple], dict]) -> dict:
-        return work(self.block)
-
-    def advance(self, step: Callable[[tuple], tuple]) -> None:
-        self.block = step(self.block)
-
-
 def _best_split(hist: np.ndarray, params: BoostParams, allowed: np.ndarray):
     """(gain, feature, bin, left stats, right stats) of the best split of one node's histogram."""
     g, h, c = hist  # each (p, bins)
@@ -309,24 +300,30 @@ class BoostedModel:
         return df.select(*keep, *[c for c in cols if c not in keep]).mapInArrow(run, schema)
 
 
-def fit_many(df: DataFrame, features: list[str], label: str, specs: list[tuple[BoostParams, str]],
-             id_col: str, bins: int = 64, cuts: list | None = None) -> list[BoostedModel]:
-    """Fit several boosted models in shared passes.
+@dataclass
+class BinnedRows:
+    """Training rows cut into bins, for any number of fits."""
 
-    ``specs`` pairs parameters with the name of a non-negative row-weight
-    column of ``df`` (0 leaves a row out of that model).  ``id_col`` is a
-    unique integer row key used for seeded bagging draws.  ``cuts`` (bin
-    edges per measure) default to approximate quantiles of the rows.
+    blocks: RDD
+    rows: int
+    features: list[str]
+    cuts: list
+    weights: list[str]
+    means: dict[str, float]  # weighted mean label per weight column
 
-    Each model's ``state.seconds`` is the time that its own fit took; where
-    models share passes, their histograms' times divide the whole.
+
+def bin_rows(df: DataFrame, features: list[str], label: str, weights: list[str], id_col: str, bins: int = 64,
+             cuts: list | None = None) -> BinnedRows:
+    """Prepare ``df`` for ``fit_binned``.
+
+    ``weights`` names non-negative columns (0 leaves a row out).  ``id_col`` is
+    a unique integer row key used for seeded bagging draws.  ``cuts`` (bin
+    edges per measure) default to approximate quantiles of the rows.
     """
     p = len(features)
-    wcols = list(dict.fromkeys(w for _, w in specs))
     renamed = [F.col(c).cast("double").alias(f"x{j}") for j, c in enumerate(features)]
-    selected = df.select(F.col(id_col).cast("long").alias("_id"), *renamed,
-                         F.col(label).cast("double").alias("_y"),
-                         *[F.col(w).cast("double").alias(w) for w in wcols])
+    selected = df.select(F.col(id_col).cast("long").alias("_id"), *renamed, F.col(label).cast("double").alias("_y"),
+                         *[F.col(w).cast("double").alias(w) for w in weights])
     rows = selected.count()
     # Checkpointed, so later jobs read a short lineage, and sized so each task holds a bounded share.
     data = selected.repartition(max(1, math.ceil(rows / ROWS_PER_TASK))).checkpoint()
@@ -334,48 +331,70 @@ def fit_many(df: DataFrame, features: list[str], label: str, specs: list[tuple[B
         probs = [i / bins for i in range(1, bins)]
         quantiles = data.approxQuantile([f"x{j}" for j in range(p)], probs, 0.001)
         cuts = [sorted(set(q for q in qs if q == q)) for qs in quantiles]
-    nbins = max(len(c) for c in cuts) + 1
-    stats = data.agg(*[F.sum(F.col(w) * F.col("_y")).alias(f"s{i}") for i, w in enumerate(wcols)],
-                     *[F.sum(F.col(w)).alias(f"n{i}") for i, w in enumerate(wcols)]).first()
+    stats = data.agg(*[F.sum(F.col(w) * F.col("_y")).alias(f"s{i}") for i, w in enumerate(weights)],
+                     *[F.sum(F.col(w)).alias(f"n{i}") for i, w in enumerate(weights)]).first()
+    means = {w: (stats[f"s{i}"] or 0.0) / max(stats[f"n{i}"] or 0.0, 1e-12) for i, w in enumerate(weights)}
+    return BinnedRows(_blocks(data, cuts, weights), rows, list(features), cuts, weights, means)
+
+
+def fit_binned(data: BinnedRows, specs: list[tuple[BoostParams, str]]) -> list[BoostedModel]:
+    """Fit a boosted model for each pair of parameters and weight column.
+
+    Each model's ``state.seconds`` is the time that its own fit took; where
+    models share passes, their histograms' times divide the whole.
+    """
     states = []
     for number, (params, w) in enumerate(specs):
-        i = wcols.index(w)
-        mean = (stats[f"s{i}"] or 0.0) / max(stats[f"n{i}"] or 0.0, 1e-12)
+        base = data.means[w]
         if params.loss == "logistic":
-            mean = min(max(mean, 1e-6), 1 - 1e-6)
+            mean = min(max(base, 1e-6), 1 - 1e-6)
             base = math.log(mean / (1 - mean))
-        else:
-            base = mean
         states.append(ModelState(params, base, number))
-    weight_index = [wcols.index(w) for _, w in specs]
-    blocks = _binned(data, cuts, wcols, [s.base for s in states])
-    if rows <= ROWS_PER_TASK:
-        states = _fit_apart(blocks, states, p, nbins, weight_index)
+    nbins = max(len(c) for c in data.cuts) + 1
+    weight_index = [data.weights.index(w) for _, w in specs]
+    if data.rows <= ROWS_PER_TASK:
+        states = _fit_apart(data.blocks, states, nbins, weight_index)
     else:
         start = time.perf_counter()
-        shared = _SharedBlocks(blocks)
-        _boost(shared, states, p, nbins, weight_index)
+        shared = _SharedBlocks(data.blocks, [s.base for s in states])
+        _fit_together(shared, states, len(data.features), nbins, weight_index)
         shared.blocks.unpersist()
         scale = (time.perf_counter() - start) / max(sum(s.seconds for s in states), 1e-12)
         for s in states:
             s.seconds *= scale
-    return [BoostedModel(s, cuts, list(features)) for s in states]
+    return [BoostedModel(s, data.cuts, list(data.features)) for s in states]
+
+
+def fit_many(df: DataFrame, features: list[str], label: str, specs: list[tuple[BoostParams, str]],
+             id_col: str, bins: int = 64, cuts: list | None = None) -> list[BoostedModel]:
+    """``bin_rows`` and ``fit_binned`` in one call."""
+    weights = list(dict.fromkeys(w for _, w in specs))
+    return fit_binned(bin_rows(df, features, label, weights, id_col, bins, cuts), specs)
+
+
+def _allowed(state: ModelState, turn: int, p: int) -> np.ndarray:
+    """Which measures may split in a round: a seeded draw from the model's own."""
+    own = np.arange(p) if state.params.measures is None else np.asarray(state.params.measures, int)
+    k = max(1, int(round(state.params.colsample * len(own))))
+    if k < len(own):
+        own = np.random.default_rng([state.params.seed, turn, state.number]).permutation(own)[:k]
+    return np.isin(np.arange(p), own)
 
 
-def _fit_apart(blocks: RDD, states: list, p: int, nbins: int, weight_index: list) -> list:
+def _fit_apart(blocks: RDD, states: list[ModelState], nbins: int, weight_index: list[int]) -> list[ModelState]:
     """Fit every model in a task of its own; the broadcast block has ``ROWS_PER_TASK`` rows at most."""
     held = blocks.collect()
-    if not held:
+    if not held or not states:
         return states
     sc = blocks.context
     shared = sc.broadcast(held[0])
 
     def fit(state: ModelState) -> ModelState:
         start = time.perf_counter()
-        xb, y, w, ids, margins = shared.value
+        xb, y, w, ids = shared.value
         own = w[:, weight_index[state.number]]
         used = own > 0
-        _boost(_OwnBlock((xb[used], y[used], own[used, None], ids[used], margins[used, state.number, None])), [state], p, nbins, [0])
+        _fit_alone(state, xb[used], y[used], own[used], ids[used], nbins)
         state.seconds = time.perf_counter() - start
         return state
 
@@ -384,22 +403,69 @@ def _fit_apart(blocks: RDD, states: list, p: int, nbins: int, weight_index: list
     return fitted
 
 
-def _boost(blocks: _SharedBlocks | _OwnBlock, states: list, p: int, nbins: int, weight_index: list) -> None:
+def _fit_alone(state: ModelState, xb: np.ndarray, y: np.ndarray, w: np.ndarray, ids: np.ndarray, nbins: int) -> None:
+    """Grow all rounds of one model on rows in memory."""
+    prm = state.params
+    cells = xb + np.arange(xb.shape[1]) * nbins
+    margin = np.full(len(y), state.base)
+    for turn in range(prm.rounds if len(y) else 0):
+        g, h = _grad_hess(prm.loss, y, margin)
+        used = w
+        if prm.subsample < 1.0:
+            used = np.where(bag_mask(ids, prm.seed, turn // max(prm.bag_every, 1), prm.subsample), w, 0.0)
+        state.features.append(_allowed(state, turn, xb.shape[1]))
+        tree, leaf = _grow_alone(xb, cells, np.stack([g * used, h * used, used]), state.features[-1], prm, nbins)
+        state.trees.append(tree)
+        margin += prm.learning_rate * np.asarray(tree.value)[leaf]
+
+
+def _grow_alone(xb: np.ndarray, cells: np.ndarray, sums: np.ndarray, allowed: np.ndarray, prm: BoostParams,
+                nbins: int) -> tuple[BTree, np.ndarray]:
+    """One tree, always splitting the leaf with the largest gain, and each row's leaf."""
+    p = xb.shape[1]
+    tree, leaf = BTree(), np.zeros(len(xb), np.int64)
+    splittable: list[tuple] = []
+
+    def histogram(rows: np.ndarray) -> np.ndarray:
+        keys = cells[rows].ravel()
+        return np.stack([np.bincount(keys, np.repeat(v[rows], p), p * nbins) for v in sums]).reshape(3, p, nbins)
+
+    def add(rows: np.ndarray, depth: int, hist: np.ndarray | None) -> int:
+        node = tree.add()
+        leaf[rows] = node
+        tree.value[node] = _leaf_value(sums[0, rows].sum(), sums[1, rows].sum(), prm)
+        if hist is not None and (split := _best_split(hist, prm, allowed)):
+            heapq.heappush(splittable, (-split[0], node, split[1], split[2], rows, depth, hist))
+        return node
+
+    everything = np.arange(len(xb))
+    add(everything, 0, histogram(everything) if prm.max_depth != 0 else None)
+    leaves = 1
+    while splittable and (prm.max_leaves is None or leaves < prm.max_leaves):
+        gain, node, j, b, rows, depth, hist = heapq.heappop(splittable)
+        goes_left = xb[rows, j] <= b
+        left, right = rows[goes_left], rows[~goes_left]
+        hists = None, None
+        if depth + 1 != prm.max_depth:
+            smaller = histogram(min(left, right, key=len))
+            hists = (smaller, hist - smaller) if len(left) <= len(right) else (hist - smaller, smaller)
+        tree.feature[node], tree.bin[node], tree.gain[node] = j, b, -gain
+        tree.left[node], tree.right[node] = add(left, depth + 1, hists[0]), add(right, depth + 1, hists[1])
+        leaves += 1
+    return tree, leaf
+
+
+def _fit_together(blocks: _SharedBlocks, states: list[ModelState], p: int, nbins: int, weight_index: list[int]) -> None:
     """Grow all rounds of the models, which share every pass."""
-    max_rounds = max(s.params.rounds for s in states)
+    max_rounds = max((s.params.rounds for s in states), default=0)
     for r in range(max_rounds):
         active = [m for m, s in enumerate(states) if len(s.trees) < s.params.rounds]
         bagging = [(s.params.seed, r // max(s.params.bag_every, 1), s.params.subsample) if s.params.subsample < 1.0 else None
                    for s in states]
         for m in active:
-            s = states[m]
-            s.current = BTree()
-            s.current.add()
-            k = max(1, int(round(s.params.colsample * p)))
-            allowed = np.ones(p, bool)
-            if k < p:
-                allowed[np.random.default_rng([s.params.seed, r, s.number]).permutation(p)[k:]] = False
-            s.features.append(allowed)
+            states[m].current = BTree()
+            states[m].current.add()
+            states[m].features.append(_allowed(states[m], r, p))
         _grow_round(blocks, states, active, p, nbins, weight_index, bagging)
         for m in active:
             states[m].trees.append(states[m].current)

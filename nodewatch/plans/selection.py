@@ -8,12 +8,15 @@ matrices in one scan and search subsets on those.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodewatch.models import trees
+from nodewatch.models import boosting, trees
 from nodewatch.operators import messages as M
-from nodewatch.operators.metrics import regression_metrics
 from nodewatch.operators.moments import moment_matrices, pairwise_moments
 from nodewatch.operators.sampling import contiguous_folds
 from nodewatch.operators.stats import rank_scores
@@ -71,14 +74,42 @@ def select_split_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("feature", "position", "score", "rank", (F.col("score") > 0.05).alias("selected"))
 
 
-def evaluate_subset(train: DataFrame, test: DataFrame, subset: list[str]) -> dict:
-    """Validation MSE, rounded accuracy and R² of a boosted regressor on ``subset``."""
-    if not subset:
-        return {"mse": None, "accuracy": None, "r2": None}
-    model, _ = trees.fit("boosted_regressor", trees.training_frame(trees.assemble(train, subset, LABEL)))
-    scored = model.transform(trees.assemble(test, subset, LABEL))
-    r = regression_metrics(scored, "label", "prediction").first()
-    return {"mse": r["mse"], "accuracy": r["accuracy"], "r2": r["r2"]}
+def subset_scorer(train: DataFrame, test: DataFrame) -> Callable[[list[list[str]]], list[dict]]:
+    """A function from subsets of measures to the mse, accuracy and r2 of a boosted regressor on each.
+
+    The training rows are prepared once; one call fits all its subsets side by
+    side and reads the test rows once.  An empty subset has null metrics.
+    """
+    data = boosting.bin_rows(train.withColumn("_weight", F.lit(1.0)), MEASURES, LABEL, ["_weight"], "reading_id")
+    # A few numpy steps per tree and batch: spread over all cores, the rows of a small table take as long as one batch.
+    test = test.select(*MEASURES, F.col(LABEL).cast("double").alias("_y")).repartition(
+        train.sparkSession.sparkContext.defaultParallelism).cache()
+
+    def scores(subsets: list[list[str]]) -> list[dict]:
+        specs = [(boosting.BoostParams(**trees.BOOSTING["boosted_regressor"], measures=tuple(map(MEASURES.index, s))), "_weight")
+                 for s in subsets if s]
+        models = train.sparkSession.sparkContext.broadcast(boosting.fit_binned(data, specs))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x = np.column_stack([batch.column(m).cast(pa.float64()).to_numpy(zero_copy_only=False) for m in MEASURES])
+                y = batch.column("_y").to_numpy()
+                found = [model.margin(x) for model in models.value]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(found)), pa.int32()), pa.array([((y - f) ** 2).sum() for f in found], pa.float64()),
+                     pa.array([float((np.rint(f) == y).sum()) for f in found], pa.float64())], ["model", "squares", "hits"])
+
+        sums = {r["model"]: r for r in test.mapInArrow(run, "model int, squares double, hits double").groupBy("model").agg(
+            F.sum("squares").alias("squares"), F.sum("hits").alias("hits")).collect()}
+        n, spread = test.agg(F.count("*"), F.count("*") * F.var_pop("_y")).first()
+        results, number = [], iter(range(len(specs)))
+        for subset in subsets:
+            r = sums.get(next(number)) if subset else None
+            results.append({"mse": r["squares"] / n if r else None, "accuracy": r["hits"] / n if r else None,
+                            "r2": 1 - r["squares"] / spread if r and spread else None})
+        return results
+
+    return scores
 
 
 def evaluate_feature_subset(spark: SparkSession, data_dir: str, subset: list[str] | None = None) -> DataFrame:
@@ -88,8 +119,7 @@ def evaluate_feature_subset(spark: SparkSession, data_dir: str, subset: list[str
         subset = list(row["features"]) if row else []
     usable = [f for f in subset if f in MEASURES]
     train, test = holdout_frames(spark, data_dir)
-    m = evaluate_subset(train, test, usable) if len(usable) == len(subset) else {
-        "mse": None, "accuracy": None, "r2": None}
+    m = subset_scorer(train, test)([usable if len(usable) == len(subset) else []])[0]
     return spark.createDataFrame(
         [(subset, m["mse"], m["accuracy"], m["r2"])],
         "features array<string>, mse double, accuracy double, r2 double",

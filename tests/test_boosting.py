@@ -83,12 +83,13 @@ def test_fit_ignores_partitioning(spark, rows):
 
 
 @pytest.mark.parametrize("leaves", [None, 6], ids=["depth-wise", "best-first"])
-def test_shared_passes_grow_the_same_trees(spark, rows, leaves, monkeypatch):
+def test_shared_passes_grow_equal_models(spark, rows, leaves, monkeypatch):
     specs = [(B.BoostParams(rounds=12, learning_rate=0.3, max_depth=None if leaves else 3, max_leaves=leaves, min_child_rows=20,
                             subsample=0.8, colsample=0.67, seed=seed), "w") for seed in (1, 2)]
     cuts = [list(np.linspace(-2, 2, 15))] * 3
     apart = B.fit_many(rows, ["a", "b", "c"], "y", specs, "id", cuts=cuts)
     monkeypatch.setattr(B, "ROWS_PER_TASK", 100)
     shared = B.fit_many(rows, ["a", "b", "c"], "y", specs, "id", cuts=cuts)
-    assert [_trees(m) for m in apart] == [_trees(m) for m in shared]
+    x = np.random.default_rng(5).normal(size=(500, 3))
+    assert all(np.allclose(a.margin(x), b.margin(x)) for a, b in zip(apart, shared))
     assert all(m.state.seconds > 0 for m in apart + shared)
