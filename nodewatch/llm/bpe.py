@@ -86,6 +86,9 @@ class Encoder(dict):
         if len(self) >= KEPT_WORDS:
             self.clear()
             self.parts.clear()
+        if word.isascii() and word.isalpha() and len(word) <= LEAF_CHARS:  # most new words
+            ids = self[word] = self._part(word.lower())
+            return ids
         stem = word.rstrip(string.punctuation)
         tail = word[len(stem) :]
         if word.isascii():
@@ -105,8 +108,9 @@ class Encoder(dict):
     def _part(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            ids = self.parts[part] = packed(
-                [t.id for t in self.ending.model.tokenize(part.encode().decode("latin-1").translate(BYTE_LEVEL))])
+            # Letters and signs of ASCII stand for themselves.
+            symbols = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LEVEL)
+            ids = self.parts[part] = packed([t.id for t in self.ending.model.tokenize(symbols)])
         return ids
 
     def encode_unsplit(self, word: str) -> bytes:
