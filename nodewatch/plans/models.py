@@ -1,9 +1,9 @@
 """Model jobs: single-family detectors, leaderboards, the stream training job
 and the stream scoring job.
 
-Every fit is a distributed MLlib job over complete labelled readings (or a
-training buffer); leaderboards return one row per family built from the
-metric rows of those fits.
+Fits run on complete labelled readings or a training buffer: random forests by
+MLlib, the other families by this library's own learners.  Leaderboards return
+one row per family built from the metric rows of those fits.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def train_newton_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_leafwise_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """100-round boosting limited to 32 leaves per tree, scored on held-out readings."""
+    """100-round boosting limited to 31 leaves per tree, scored on held-out readings."""
     return train_family(spark, data_dir, "leafwise_boosting", shared_work_dir(spark, "leafwise_boosting"))
 
 
