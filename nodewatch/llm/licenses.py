@@ -1,5 +1,10 @@
 """Find licence notices in documents, paragraph by paragraph.
 
+A line is a paragraph of its own, unless a notice runs on over its end: where the
+words on both sides of a line break follow each other in a known notice, and no
+sentence ends between them, the lines are one paragraph.  Comment marks around
+the break don't matter.
+
 A logistic regression over hashed words and word pairs names the licence family
 of a paragraph.  It learns from the families' usual notices, cut and shortened in
 many ways, against ordinary paragraphs of the corpus and notices of made-up
@@ -12,6 +17,8 @@ Everything runs as DataFrame operations and MLlib transformers.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -35,7 +42,8 @@ NOTICES = {
     "gpl": ["This work is licensed under the GNU General Public License, version 3.", "Released under the GNU GPL v3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
             "SPDX-License-Identifier: GPL-3.0-or-later"],
-    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-or-later"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-or-later",
+             "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "SPDX-License-Identifier: MPL-2.0"],
     "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
@@ -50,9 +58,28 @@ OTHER_NOTICES = ["Licensed under the terms of the company agreement.", "This wor
 FAMILIES = ["none", "unknown", *NOTICES]
 #: Most paragraphs of the corpus that the classifier learns from, and the most documents they are taken from.
 TRAIN_PARAGRAPHS, TRAIN_DOCUMENTS = 5_000, 1_000
+#: Lower-case words that keep a paragraph out of the ordinary ones, as it may be a notice.
+NOTICE_WORDS = "licen[cs]e|copyright|rights reserved|released under|permission is hereby|redistribution and use"
 #: Share of a notice's word pairs that a paragraph must hold.
 LEAST_OVERLAP = 0.6
 FEATURES = 1 << 15
+#: Stands for a line break inside a notice; Unicode keeps this code point free for such internal use.
+WRAP = "\ufdd0"
+
+
+def _wraps() -> str:
+    """A pattern of the line breaks inside known notices, by the words before and after them."""
+    before = defaultdict(set)
+    for notice in sum(NOTICES.values(), OTHER_NOTICES):
+        words = re.findall(r"[^\W_]+", notice.lower())
+        for a, b in zip(words, words[1:]):
+            before[b].add(a)
+    letter, marks = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}\n"
+    ways = (rf"(?={marks}]{{0,80}}+{b}(?!{letter}))(?<=(?<!{letter})(?:{'|'.join(sorted(a))}){marks}.!?]{{0,80}}\n)"
+            for b, a in sorted(before.items()))
+    # Two quick tests come first, as most lines end a sentence or begin with no word of a notice.
+    first = rf"(?<![.!?]\r?\n)(?={marks}]{{0,80}}+(?:{'|'.join(sorted(before))})(?!{letter}))"
+    return rf"(?i)\n{first}(?:{'|'.join(ways)})"
 
 
 def words_of(text: Column) -> Column:
@@ -69,9 +96,16 @@ def with_terms(paragraphs: DataFrame) -> DataFrame:
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, place, paragraph): the lines of every text that aren't blank; place counts all lines from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "paragraph"))
-    return lines.where(F.trim("paragraph") != "")
+    """(doc_id, place, paragraph): lines that aren't blank, wrapped notices in one; place is the first line's number from 0."""
+    joined = F.regexp_replace(F.replace("text", F.lit(WRAP), F.lit(" ")), F.lit(_wraps()), F.lit(WRAP))
+    parts = docs.select("doc_id", F.split(joined, "\n").alias("_parts"))
+    # Blank lines take the places of those that joined an earlier one.
+    wraps = lambda p: F.length(p) - F.length(F.replace(p, F.lit(WRAP), F.lit("")))
+    padded = F.flatten(F.transform("_parts", lambda p: F.concat(
+        F.array(F.replace(p, F.lit(WRAP), F.lit("\n"))), F.array_repeat(F.lit(""), wraps(p)))))
+    parts = parts.withColumn("_parts", F.when(F.exists("_parts", lambda p: F.contains(p, F.lit(WRAP))), padded).otherwise(F.col("_parts")))
+    # The outer form, as the plain one would split every text a second time to test for empty arrays.
+    return parts.select("doc_id", F.posexplode_outer("_parts").alias("place", "paragraph")).where(F.trim("paragraph") != "")
 
 
 def _examples(docs: DataFrame) -> DataFrame:
@@ -82,7 +116,7 @@ def _examples(docs: DataFrame) -> DataFrame:
     part = F.slice("_words", F.col("first") + 1, F.greatest(F.size("_words") - F.col("first") - F.col("less"), F.lit(3)))
     cut = cut.where("first < size(_words) - 2").select("label", F.concat_ws(" ", part).alias("paragraph"))
     some = docs.where("length(text) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_DOCUMENTS)
-    ordinary = paragraphs_of(some).where(~F.lower("paragraph").rlike("licen[cs]e|copyright|rights reserved"))
+    ordinary = paragraphs_of(some).where(~F.lower("paragraph").rlike(NOTICE_WORDS))
     ordinary = ordinary.orderBy(F.xxhash64("paragraph"), "paragraph").limit(TRAIN_PARAGRAPHS)
     return cut.union(ordinary.select(F.lit(0), "paragraph"))
 
@@ -118,7 +152,7 @@ def train(docs: DataFrame) -> LicenseClassifier:
 def find_licenses(docs: DataFrame, classifier: LicenseClassifier) -> DataFrame:
     """One row per paragraph with a licence notice: doc_id, place, family, probability, overlap and paragraph.
 
-    ``place`` is the paragraph's line number from 0.  ``family`` is unknown
+    ``place`` is the number of the paragraph's first line from 0.  ``family`` is unknown
     where the classifier is not sure enough or no notice of its family confirms
     it, but the paragraph has at least a pair of words in common with a known
     notice; ``overlap`` is the best notice's share of word pairs found.  Texts that

@@ -230,3 +230,18 @@ def test_license_notices_are_found_and_ordinary_text_is_not(spark):
                          "All rights reserved.", None, ""])
     found = {(r.doc_id, r.place): r.family for r in licenses.find_licenses(docs, licenses.train(docs)).collect()}
     assert found == {(40, 6): "mit", (41, 0): "apache", (42, 0): "unknown"}
+
+
+def test_notices_wrapped_over_lines_keep_their_family(spark):
+    ordinary = ["\n".join(" ".join(prose(s * 9 + i, 25)) for i in range(6)) for s in range(40)]
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    lesser = ["This library is free software; you can redistribute it and/or", "modify it under the terms of the GNU Lesser General Public",
+              "License as published by the Free Software Foundation."]
+    mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation files"]
+    docs = table(spark, [*ordinary, "\n".join([ordinary[0], *gpl, "", "Released under the MIT License."]), "/*\n" + "\n".join(f" * {x}  " for x in gpl),
+                         "\n".join(f"# {x}" for x in lesser), "\r\n".join(mit), "Released under the MIT License.\nLicensed under the Apache License, Version 2.0."])
+    rows = licenses.find_licenses(docs, licenses.train(docs)).collect()
+    known = {(r.doc_id, r.place): r.family for r in rows if r.family != "unknown"}
+    assert known == {(40, 6): "gpl", (40, 11): "mit", (41, 1): "gpl", (42, 0): "lgpl", (43, 0): "mit", (44, 0): "mit", (44, 1): "apache"}
+    assert next(r.paragraph for r in rows if (r.doc_id, r.place) == (40, 6)).startswith("\n".join(gpl[:2]))
