@@ -68,10 +68,15 @@ def band_plan(band: int, percent: int) -> tuple[int, int]:
     return most, min(range(most + 1, 3 * most + 4, step), key=cost)
 
 
+def _segments(values: np.ndarray, m: np.ndarray | np.uint64) -> np.ndarray:
+    """Which of ``m`` equal parts of the hash range holds each value; the upper 32 bits decide, so no product overflows."""
+    return ((values >> _U(HASH_BITS - 32)) * m) >> _U(32)
+
+
 def _neighbourhoods(values: np.ndarray, most: int, band: int) -> np.ndarray:
     """Index entries of one set on half the segments: every subset and what it is without one shingle."""
     m = most // 2 + 1
-    segment = (values * _U(m)) >> _U(HASH_BITS)
+    segment = _segments(values, _U(m))
     starts = np.searchsorted(segment, np.arange(m + 1, dtype=_U))
     spread = mixed(values + _U(1))
     sums = segment_sums(spread, starts)
@@ -102,7 +107,7 @@ def index_entries(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         owner = np.repeat(np.arange(len(pick)), count)
         at = np.arange(count.sum()) + np.repeat(offsets[pick] - np.concatenate([[0], np.cumsum(count)[:-1]]), count)
         values = sets[at]
-        segment = (values * m[owner]) >> _U(HASH_BITS)
+        segment = _segments(values, m[owner])
         new = np.concatenate([[True], (segment[1:] != segment[:-1]) | (owner[1:] != owner[:-1])])
         starts = np.flatnonzero(new)
         bounds = np.append(starts, len(values))
