@@ -24,8 +24,8 @@ from nodewatch.sources.tables import read_table
 
 _U = np.uint64
 SHINGLE_BYTES = 24
-#: One shingle hash in so many is kept, as the upper 32 of its 64 bits.
-SCALE = 32
+#: One shingle hash in so many is kept, as the upper 32 of its 64 bits; a text of 100 characters keeps about 20.
+SCALE = 4
 KEPT_BELOW = (1 << 32) // SCALE
 
 
