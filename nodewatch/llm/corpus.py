@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,15 +18,30 @@ SLICE_BYTES = 2_000_000
 SLICE_DOCS = 4096
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
+def written(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+    """Write ``df`` below the shared checkpoint folder and read it back; ``by`` names a column to partition it by.
 
     Later steps then start from files that every executor can read, so a lost
-    executor never repeats the work above this point.
+    executor never repeats the work above this point.  The files are deleted
+    when the application ends.
     """
-    path = shared_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = shared_work_dir(spark, name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    df.write.parquet(path, partitionBy=by)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_sorted(df: DataFrame, key: str, name: str, buckets: int) -> str:
+    """Store ``df`` as a table in hash buckets of ``key``, each sorted by it; returns the table's name.
+
+    Tables with as many buckets are joined by the key without a shuffle.  The
+    caller drops the table.
+    """
+    table = f"{name}_{uuid.uuid4().hex}"
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return table
 
 
 def row_key() -> F.Column:

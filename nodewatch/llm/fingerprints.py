@@ -92,7 +92,7 @@ def with_successors(docs: DataFrame) -> DataFrame:
     ids = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("_at"), "doc_id", "text").withColumn("_lead", F.col("_at").cast("double"))
     cuts = ids.approxQuantile("_lead", [i / buckets for i in range(1, buckets)], 0.1 / buckets)
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    placed = Bucketizer(splits=splits, inputCol="_lead", outputCol="bucket").transform(ids)
+    placed = Bucketizer(splits=splits, inputCol="_lead", outputCol="bucket").transform(ids) if cuts else ids.withColumn("bucket", F.lit(0.0))
     heads = placed.groupBy("bucket").agg(F.min("_at").alias("_at")).orderBy("bucket").collect()  # one row per bucket
     before = {row["_at"]: heads[i - 1]["bucket"] for i, row in enumerate(heads)}
     if not before:

@@ -97,7 +97,7 @@ def with_terms(paragraphs: DataFrame) -> DataFrame:
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
     """(doc_id, place, paragraph): lines that aren't blank, wrapped notices in one; place is the first line's number from 0."""
-    joined = F.regexp_replace(F.replace("text", F.lit(WRAP), F.lit(" ")), F.lit(_wraps()), F.lit(WRAP))
+    joined = F.regexp_replace(F.replace(F.coalesce("text", F.lit("")), F.lit(WRAP), F.lit(" ")), F.lit(_wraps()), F.lit(WRAP))
     parts = docs.select("doc_id", F.split(joined, "\n").alias("_parts"))
     # Blank lines take the places of those that joined an earlier one.
     wraps = lambda p: F.length(p) - F.length(F.replace(p, F.lit(WRAP), F.lit("")))

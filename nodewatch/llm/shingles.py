@@ -27,6 +27,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 _BYTES = np.arange(256, dtype=_U)
 _BYTES[65:91] += _U(32)
 _BYTES = mixed(_BYTES + _U(1))
+_CASED_BYTES = mixed(np.arange(1, 257, dtype=_U))
 _powers = (np.ones(1, _U), np.ones(1, _U))
 
 
@@ -61,17 +62,17 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return _word_bounds(data, offsets)[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Each word's 64-bit hash in order, and each text's first word as an index into them.
 
-    With ``prefix``, only that many bytes of a word count.
+    With ``prefix``, only that many bytes of a word count; with ``cased``, A and a differ.
     """
     starts, ends = _word_bounds(data, offsets)
     if prefix:
         ends = np.minimum(ends, starts + prefix)
     power, inverse = _power_tables(len(data))
     total = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTES[data] * power[: len(data)], out=total[1:])
+    np.cumsum((_CASED_BYTES if cased else _BYTES)[data] * power[: len(data)], out=total[1:])
     words = mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(_U))
     return words, np.searchsorted(starts, offsets)
 
