@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from nodewatch.llm import jaccard, packing, passages, rules, toxicity
 from nodewatch.llm.bpe import default_tokenizer
-from nodewatch.llm.corpus import written
+from nodewatch.llm.corpus import unused_name, written
 from nodewatch.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model doesn't reject."""
-    model = toxicity.toxic_model(spark, data_dir, docs)
-    return toxicity.with_scores(docs, model, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    """Documents that the toxicity model doesn't reject; those with a null or empty text stay."""
+    score = unused_name(docs, "toxicity")
+    return toxicity.with_scores(docs, toxicity.toxic_model(spark, data_dir, docs), score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that fail no rule of the current quality policy."""
-    return rules.ledger(docs).where(rules.passes()).select(docs.columns)
+    """Documents that fail no rule of the current quality policy; a null or empty text fails for its few words."""
+    return docs.where(rules.keeps())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

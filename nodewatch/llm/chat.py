@@ -13,6 +13,7 @@ of bounded size, joined by the states between them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import groupby
 from math import inf
@@ -57,6 +58,11 @@ def _moves() -> dict[int | None, list[list[tuple[int, int, str, tuple[int, ...]]
 MOVES = _moves()
 
 
+def escaped(text: str | None) -> str:
+    """A turn's text with a backslash more in everything that looks like the start of a role marker; null is empty."""
+    return re.sub(r"<(\\*)\|", r"<\1\\|", text or "")
+
+
 def known_role(role: str | None) -> int | None:
     return ROLES.get((role or "").strip().lower())
 
@@ -118,7 +124,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     rendered.  A conversation's text is its rendered parts by position.  Equal
     turn numbers and repeated rows are turns of their own in the order of a hash
     of their texts, null turn numbers come last, and turns without conv_id form
-    one conversation.  An unknown or null role gets the cheapest one; a null
+    one conversation.  Text can't pass for a turn, as ``<|`` in it becomes ``<\\|``
+    (and ``<\\|`` gets one backslash more).  An unknown or null role gets the cheapest one; a null
     text is empty.
     """
     keyed = turns.select("conv_id", "turn", "role", "text", F.coalesce("conv_id", F.lit(-(2**63))).alias("_conv"),
@@ -162,7 +169,7 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
                     head = "".join(f"<|{NAMES[s]}|>\n\n" for s in empty) + (f"<|{NAMES[state]}|>\n" if action != "merge" else "")
                     yield {"conv_id": row["conv_id"], "turn": row["turn"], "position": row["position"], "given_role": row["role"],
                            "role": NAMES[state], "action": action, "inserted": [NAMES[s] for s in empty],
-                           "rendered": f"{head}{row['text'] or ''}\n"}
+                           "rendered": f"{head}{escaped(row['text'])}\n"}
 
         yield from _batched(repaired(), result)
 

@@ -44,6 +44,13 @@ def stored_sorted(df: DataFrame, key: str, name: str, buckets: int) -> str:
     return table
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it differ from all columns of ``df``."""
+    while name.lower() in map(str.lower, df.columns):
+        name = f"_{name}"
+    return name
+
+
 def row_key() -> F.Column:
     """A 64-bit key of a document row: rows equal in id and text share it."""
     return F.xxhash64("doc_id", "text")

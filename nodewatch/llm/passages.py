@@ -2,10 +2,11 @@
 
 A gear hash rolls over the text's bytes; where its upper bits are zero, a chunk
 ends after the current word.  The cuts depend on the nearby text only, so an
-insertion shifts no later chunk.  Chunks are compared by digest.  Of each chunk,
-the document with the least key holds the original.  A run of repeated chunks
-with at least ``min_words`` words is taken out of the other documents; shorter
-runs, such as common phrases, stay.
+insertion shifts no later chunk.  From each chunk on, as many chunks as make
+``min_words`` words are a passage, compared by digest.  The document with the
+least key holds the original, and the others lose the passage.  So every word
+taken out stands in a passage of that length that one other document has as a
+whole; shorter repeats, such as common phrases next to each other, stay.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nodewatch.llm.corpus import row_key, text_slices
-from nodewatch.llm.shingles import mixed, word_hashes, word_starts
+from nodewatch.llm.shingles import mixed, power_tables, word_hashes, word_starts
 from nodewatch.sources.tables import read_table
 
 _U = np.uint64
@@ -62,22 +63,33 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owner[heads], starts[heads] - offsets[owner[heads]], sizes, digest
 
 
-def _chunk_table(docs: DataFrame) -> DataFrame:
+def windows(owner: np.ndarray, sizes: np.ndarray, digest: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of chunks with ``min_words`` words or barely more: first chunk, chunk after the last, digest."""
+    total = np.append(0, np.cumsum(sizes))
+    stop = np.searchsorted(total, total[:-1] + min_words)
+    first = np.flatnonzero(stop <= np.searchsorted(owner, owner, "right"))
+    stop = stop[first]
+    power, inverse = power_tables(len(digest))
+    sums = np.append(_U(0), np.cumsum(digest.view(_U) * power[: len(digest)]))
+    return first, stop, mixed((sums[stop] - sums[first]) * inverse[first] + (stop - first).astype(_U)).view(np.int64)
+
+
+def _passage_table(docs: DataFrame, min_words: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("row").to_numpy()
-            for first, _, data, offsets in text_slices(batch.column("text")):
-                owner, _, _, digest = chunks(data, offsets)
-                place = np.arange(len(owner)) - np.searchsorted(owner, owner)
+            for row, _, data, offsets in text_slices(batch.column("text")):
+                owner, _, sizes, digest = chunks(data, offsets)
+                first, _, digest = windows(owner, sizes, digest, min_words)
+                place = first - np.searchsorted(owner, owner[first])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(digest), pa.array(keys[first + owner]), pa.array(place.astype(np.int32))],
-                    ["digest", "row", "place"])
+                    [pa.array(digest), pa.array(keys[row + owner[first]]), pa.array(place.astype(np.int32))], ["digest", "row", "place"])
 
     return docs.select(row_key().alias("row"), "text").mapInArrow(run, "digest long, row long, place int")
 
 
 def _repeats(table: DataFrame) -> DataFrame:
-    """(row, place) of the chunks whose original another document holds."""
+    """(row, place) of the passages whose original another document holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest, holder = None, 0
@@ -97,18 +109,12 @@ def _repeats(table: DataFrame) -> DataFrame:
     return together.mapInArrow(run, "row long, place int")
 
 
-def _cut(text: bytes, starts: np.ndarray, sizes: np.ndarray, places: np.ndarray, min_words: int) -> tuple[bytes, list[dict]]:
-    """The text without its long runs of repeated chunks, and the spans taken out, in bytes."""
-    places = np.unique(places)
-    runs = np.split(places, np.flatnonzero(np.diff(places) > 1) + 1)
-    kept, spans, at = [], [], 0
-    for run in runs:
-        if sizes[run].sum() >= min_words:
-            start, stop = int(starts[run[0]]), int(starts[run[-1] + 1]) if run[-1] + 1 < len(starts) else len(text)
-            kept.append(text[at:start])
-            spans.append({"start": start, "stop": stop})
-            at = stop
-    return b"".join([*kept, text[at:]]), spans
+def _cut(text: bytes, starts: np.ndarray, covered: np.ndarray) -> tuple[bytes, list[dict]]:
+    """The text without its covered chunks, and the spans taken out, in bytes."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]]).astype(np.int8)))
+    bounds = np.append(starts, len(text))[edges].tolist()
+    spans = [{"start": start, "stop": stop} for start, stop in zip(bounds[::2], bounds[1::2])]
+    return b"".join(text[a:b] for a, b in zip([0, *bounds[1::2]], [*bounds[::2], len(text)])), spans
 
 
 def without_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
@@ -116,39 +122,43 @@ def without_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame
 
     All rows and columns stay.  removed_spans lists what was cut, as byte ranges
     of the original text; a column of this name in ``docs`` is replaced.  Texts
-    without long repeated runs, null and empty ones included, stay as they are.
-    Rows with equal doc_id and text count as one document, so neither loses
-    text to the other; repeats within one document stay.
+    without long repeats, null and empty ones included, stay as they are.  Rows
+    with equal doc_id and text count as one document, so neither loses text to
+    the other; repeats within one document stay.  An empty table stays empty.
     """
     docs = docs.drop("removed_spans")
-    found = _repeats(_chunk_table(docs)).groupBy(F.col("row").alias("_row")).agg(F.collect_list("place").alias("_places"))
-    joined = docs.withColumn("_row", row_key()).join(found, "_row", "left").drop("_row")
+    found = _repeats(_passage_table(docs, min_words)).groupBy("row").agg(F.collect_list("place").alias("places"))
+    joined = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("given"), row_key().alias("row")).join(found, "row", "left")
     bounds = T.StructType().add("start", "long").add("stop", "long")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed_spans", T.ArrayType(bounds))])
-    names = docs.columns
+    names, at = docs.columns, docs.columns.index("text")
     span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            places, column = batch.column("_places"), batch.column("text")
-            for first, last, data, offsets in text_slices(column):
-                owner, starts, sizes, _ = chunks(data, offsets)
-                parts = np.searchsorted(owner, np.arange(last - first + 1))
-                given = column.slice(first, last - first).to_pylist()
-                for i, text in enumerate(given):
+            arrays, places = batch.column("given").flatten(), batch.column("places")
+            for row, last, data, offsets in text_slices(arrays[at]):
+                owner, starts, sizes, digest = chunks(data, offsets)
+                first, stop, _ = windows(owner, sizes, digest, min_words)
+                ends = np.zeros(len(owner), np.int64)
+                ends[first] = stop
+                parts = np.searchsorted(owner, np.arange(last - row + 1))
+                for i, text in enumerate(arrays[at].slice(row, last - row).to_pylist()):
                     spans: list[dict] = []
-                    if places[first + i].is_valid:
-                        part = slice(parts[i], parts[i + 1])
-                        left, spans = _cut(data[offsets[i] : offsets[i + 1]].tobytes(), starts[part], sizes[part],
-                                           places[first + i].values.to_numpy(), min_words)
-                        text = left.decode() if spans else text
+                    if places[row + i].is_valid:
+                        repeated, count = places[row + i].values.to_numpy(), parts[i + 1] - parts[i]
+                        # One more passage is open from its first chunk on, one less after its last.
+                        opened, closed = (np.bincount(x, minlength=count + 1) for x in (repeated, ends[repeated + parts[i]] - parts[i]))
+                        covered = np.cumsum(opened - closed)[:count] > 0
+                        left, spans = _cut(data[offsets[i] : offsets[i + 1]].tobytes(), starts[parts[i] : parts[i + 1]], covered)
+                        text = left.decode()
                     texts.append(text)
                     removed.append(spans)
-            arrays = [pa.array(texts, pa.string()) if n == "text" else batch.column(n) for n in names]
+            arrays[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(removed, span)], [*names, "removed_spans"])
 
-    return joined.select(*names, "_places").mapInArrow(run, schema)
+    return joined.select("given", "places").mapInArrow(run, schema)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

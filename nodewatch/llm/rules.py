@@ -106,6 +106,11 @@ def passes(version: int = 2) -> Column:
     return F.col("ledger.failures").bitwiseAND(F.lit(rule_mask(POLICIES[version]))) == 0
 
 
+def keeps(version: int = 2) -> Column:
+    """Whether a document's column text fails no rule of a version of the policy, without a ledger."""
+    return _let(measured(), lambda m: failures(m).bitwiseAND(F.lit(rule_mask(POLICIES[version]))) == 0)
+
+
 def ablation(rows: DataFrame, version: int = 2) -> DataFrame:
     """Per rule of a version: documents that fail it, and those that no other rule rejects."""
     mask = rule_mask(POLICIES[version])

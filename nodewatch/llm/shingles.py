@@ -31,7 +31,7 @@ _CASED_BYTES = mixed(np.arange(1, 257, dtype=_U))
 _powers = (np.ones(1, _U), np.ones(1, _U))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64, at least ``n`` of each."""
     global _powers
     if len(_powers[0]) < n:
@@ -70,7 +70,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, prefix: int | None = None
     starts, ends = _word_bounds(data, offsets)
     if prefix:
         ends = np.minimum(ends, starts + prefix)
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     total = np.zeros(len(data) + 1, _U)
     np.cumsum((_CASED_BYTES if cased else _BYTES)[data] * power[: len(data)], out=total[1:])
     words = mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(_U))
@@ -119,7 +119,7 @@ def byte_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndar
     owner = np.repeat(np.arange(len(lengths)), counts)
     starts = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + offsets[owner]
     ends = np.minimum(starts + size, offsets[owner + 1])
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     total = np.zeros(len(data) + 1, _U)
     np.cumsum(mixed(data.astype(_U) + _U(1)) * power[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * inverse[starts] + (ends - starts).astype(_U)), owner
