@@ -8,8 +8,8 @@ least ``percent`` / 100.  The join partitions the universe of shingles:
    segments hold the same subset in both sets.
 2. Every set is indexed by the hash of each segment's subset.  Subsets of fewer
    than two shingles are left out: very common shingles make their lists long.
-   If all equal segments of a pair were left out, both sets have at most H
-   indexed segments; such sets are indexed again on half as many segments, by
+   If all equal segments of a pair were left out, neither set has more indexed
+   segments than the shingles in which it can differ from a partner; such sets are indexed again on half as many segments, by
    each subset and all its one-deletion neighbours, where a pair must share a
    segment that differs in one shingle at most.
 3. The number of segments of a band is the one with the least expected number
@@ -48,21 +48,38 @@ def band_of(size: int) -> int:
     return int(math.log(size + 0.5) / math.log(BAND_RATIO))
 
 
+def band_sizes(band: int) -> tuple[int, int]:
+    """The least and the largest set size of a band."""
+    low = max(1, math.ceil(BAND_RATIO**band - 0.5))
+    return low, max(low, math.ceil(BAND_RATIO ** (band + 1) - 0.5) - 1)
+
+
+def most_different(size: int, high: int, percent: int) -> int:
+    """In how many shingles a set differs at most from one that it links with in a band of sizes up to ``high``.
+
+    The smaller set of a pair names the band, so a set within the band may link
+    with larger ones, and one above it only with smaller ones.
+    """
+    partner = high if size > high else size * 100 // percent
+    return (100 - percent) * (size + partner) // (100 + percent)
+
+
 @lru_cache(maxsize=None)
 def band_plan(band: int, percent: int) -> tuple[int, int]:
     """(H, m) of a band: the most shingles in which a linked pair differs, and the number of segments."""
-    low = max(1, math.ceil(BAND_RATIO**band - 0.5))
-    high = max(low, math.ceil(BAND_RATIO ** (band + 1) - 0.5) - 1)
+    low, high = band_sizes(band)
     most = (100 - percent) * high // percent
     if not most:
         return 0, 1
-    mean = (low + high) / 2
 
     def cost(m: int) -> float:
-        full = 1 - math.exp(-low / m) * (1 + low / m)  # share of segments with two shingles or more
-        spread = math.sqrt(max(m * full * (1 - full), 1e-9))
-        poor = 0.5 * math.erfc((m * full - most - 0.5) / spread / math.sqrt(2))
-        return m * full + poor * (mean + most / 2 + 1)
+        total = 0.0
+        for size in (low, (low + high) // 2, high, high * 100 // percent):
+            full = 1 - math.exp(-size / m) * (1 + size / m)  # share of segments with two shingles or more
+            spread = math.sqrt(max(m * full * (1 - full), 1e-9))
+            poor = 0.5 * math.erfc((m * full - most_different(size, high, percent) - 0.5) / spread / math.sqrt(2))
+            total += m * full + poor * (size + most / 2 + 1)
+        return total
 
     step = max(1, most // 64)
     return most, min(range(most + 1, 3 * most + 4, step), key=cost)
@@ -103,6 +120,7 @@ def index_entries(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         pick = np.flatnonzero(np.isin(band, list(plans)))
         m = np.array([plans[int(b)][1] for b in band[pick]], _U)
         most = np.array([plans[int(b)][0] for b in band[pick]])
+        high = np.array([band_sizes(int(b))[1] for b in band[pick]])
         count = sizes[pick]
         owner = np.repeat(np.arange(len(pick)), count)
         at = np.arange(count.sum()) + np.repeat(offsets[pick] - np.concatenate([[0], np.cumsum(count)[:-1]]), count)
@@ -117,7 +135,8 @@ def index_entries(sets: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[
         entries.append(mixed(segment_sums(mixed(values + _U(1)), bounds) + mixed(label))[full])
         rows.append(pick[whose[full]])
         informative = np.bincount(whose[full], minlength=len(pick))
-        for i in np.flatnonzero(informative <= most):
+        bounds = {n: most_different(*n, percent) for n in set(zip(count.tolist(), high.tolist()))}
+        for i in np.flatnonzero(informative <= np.array([bounds[n] for n in zip(count.tolist(), high.tolist())])):
             row = pick[i]
             more = _neighbourhoods(sets[offsets[row] : offsets[row + 1]], int(most[i]), int(band[row]))
             entries.append(more)
@@ -322,7 +341,8 @@ def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80, bloc
     grouped = _grouped(docs, k, percent, block)
     first = grouped.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "row"))["row"].alias("_row"))
     kept = first.select("_row").union(grouped.where("root is null").select("row")).distinct()
-    return docs.withColumn("_row", row_key()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("given"), row_key().alias("_row"))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select("given.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
