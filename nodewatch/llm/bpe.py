@@ -31,8 +31,8 @@ from nodewatch.sources.tables import read_table
 
 #: Characters that one call of the model takes; longer unsplit text is cut in halves.
 LEAF_CHARS = 64
-#: Words whose ids a worker keeps (about 200 bytes each); it forgets them all beyond.
-KEPT_WORDS = 800_000
+#: Words whose ids a worker keeps (about 300 bytes each); it forgets them all beyond.
+KEPT_WORDS = 250_000
 
 
 def read_specification(path: str) -> str:
