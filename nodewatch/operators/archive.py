@@ -17,6 +17,10 @@ from nodewatch.functions import json as J
 from nodewatch.operators import messages as M
 
 
+#: Columns that every archived record fills.
+BASE_COLUMNS = ("id", "client_id", "data", "received_at")
+
+
 def client_of(doc: Column) -> Column:
     """clientId as text: a JSON string unquoted, any other value as its JSON text."""
     v = J.field(doc, "clientId")
@@ -65,6 +69,13 @@ def new_columns(archived_values: DataFrame, existing: DataFrame) -> DataFrame:
     )
 
 
+def filled_columns(archived_values: DataFrame) -> DataFrame:
+    """Per lower-cased top-level key, the records that have a value other than JSON null under any of its spellings."""
+    values = F.map_filter(M.as_map("data"), lambda k, v: ~F.is_variant_null(v))
+    keys = archived_values.select(F.explode(F.array_distinct(F.transform(F.map_keys(values), F.lower))).alias("column_name"))
+    return keys.groupBy("column_name").agg(F.count("*").alias("filled"))
+
+
 def fill_columns(archive: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one JSON text column per evolved name, filled from the document's matching key."""
     fields = M.as_map(F.col("data"))

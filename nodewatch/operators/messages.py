@@ -171,8 +171,9 @@ TOPIC_PREFIX = {"train": "sensor_train_", "pred": "sensor_pred_"}
 def validate_and_route(
     requests: DataFrame,
     topic_prefix: dict[str, str] = TOPIC_PREFIX,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Check, stamp and route ingest requests.
+    """Check, stamp and route ingest requests; columns named in ``keep`` come along.
 
     reason, first failing check: 'malformed' (null or invalid JSON), 'empty'
     ({}, [], null, false, 0 or ""), 'not_object', 'bad_type' (data_type not
@@ -221,5 +222,6 @@ def validate_and_route(
             F.when(accepted, F.concat(prefix, F.col("client_id"))).alias("topic"),
             F.when(accepted, key).alias("msg_key"),
             F.when(accepted, value).alias("msg_value"),
+            *keep,
         )
     )

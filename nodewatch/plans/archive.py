@@ -31,6 +31,17 @@ def evolve_archive_columns(spark: SparkSession, data_dir: str, pattern: str = SE
     return A.new_columns(rows, existing)
 
 
+def archive_columns_after(spark: SparkSession, data_dir: str, pattern: str = SENSOR_PATTERN) -> DataFrame:
+    """The archive's columns once all records are archived, and how many records fill each one."""
+    rows = archived_records(spark, data_dir, pattern)
+    catalogue = read_table(spark, data_dir, "archive_columns").select("column_name", "data_type", F.lit(False).alias("added"))
+    added = A.new_columns(rows, catalogue).select("column_name", F.lit("jsonb").alias("data_type"), F.lit(True).alias("added"))
+    always = rows.agg(F.count("*").alias("filled")).select(F.explode(F.array(*map(F.lit, A.BASE_COLUMNS))).alias("column_name"), "filled")
+    filled = A.filled_columns(rows).where(~F.col("column_name").isin(*A.BASE_COLUMNS)).union(always)
+    return catalogue.union(added).join(filled, "column_name", "left").select(
+        "column_name", "data_type", "added", F.coalesce("filled", F.lit(0)).alias("filled"))
+
+
 ARCHIVE_SENSOR_MESSAGES_SQL = f"""
 WITH o AS (
   SELECT *, CASE WHEN coalesce(json_valid(msg_value), false) THEN msg_value END AS v FROM sensor_messages
@@ -56,3 +67,15 @@ SELECT column_name, min(offset_id) AS first_offset,
        arg_min(key, (offset_id, key)) AS first_seen_as
 FROM l GROUP BY column_name
 """
+
+ARCHIVE_COLUMNS_AFTER_SQL = f"""
+WITH a AS ({ARCHIVE_SENSOR_MESSAGES_SQL}),
+k AS (SELECT offset_id, data, unnest(json_keys(data)) AS key FROM a),
+f AS (SELECT lower(key) AS column_name, count(DISTINCT offset_id) AS filled FROM k
+      WHERE json_type(json_extract(data, '$."' || key || '"')) <> 'NULL' GROUP BY 1),
+c AS (SELECT column_name, data_type, false AS added FROM archive_columns
+      UNION ALL SELECT column_name, 'jsonb', true FROM ({EVOLVE_ARCHIVE_COLUMNS_SQL}) e)
+SELECT column_name, data_type, added, CASE WHEN column_name IN ('id', 'client_id', 'data', 'received_at')
+       THEN (SELECT count(*) FROM a) ELSE coalesce(filled, 0) END::BIGINT AS filled
+FROM c LEFT JOIN f USING (column_name)
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from nodewatch.plans import readings as R
 from nodewatch.plans.registry import best_of
 from nodewatch.schema import LABEL, MEASURES, MODEL_FAMILIES
 from nodewatch.session import shared_root, shared_work_dir
-from nodewatch.sources import files
+from nodewatch.sources.registry import ModelRegistry
 from nodewatch.sources.tables import read_table
 
 SEED = 42
@@ -142,8 +143,11 @@ def write_fold_reports(fold_rows: DataFrame, out_dir: str) -> None:
 
 
 def cv_leaderboard_of(data: DataFrame, features: list[str] | None, id_col: str, label: str,
-                      out_dir: str | None, refit: bool = True) -> tuple[DataFrame, list[dict]]:
-    """Cross-validated leaderboard of the five families over ``data`` (with ``fold``)."""
+                      out_dir: str | None, refit: bool = True, names: list[str] | None = None) -> tuple[DataFrame, list[dict]]:
+    """Cross-validated leaderboard of the five families over ``data`` (with ``fold``).
+
+    Where ``features`` is None, ``data`` has them as a vector, and ``names`` tells what it holds.
+    """
     spark = data.sparkSession
     cached = data.cache()
     refits: dict | None = {} if (out_dir and refit) else None
@@ -154,7 +158,7 @@ def cv_leaderboard_of(data: DataFrame, features: list[str] | None, id_col: str,
         write_leaderboard(board, os.path.join(out_dir, "leaderboard"))
         write_fold_reports(fold_rows_frame(spark, rows), os.path.join(out_dir, "fold_reports"))
         for family, model in (refits or {}).items():
-            trees.save(model, os.path.join(out_dir, "models", family), features or [])
+            trees.save(model, os.path.join(out_dir, "models", family), features or names or [])
     return board, board_rows
 
 
@@ -222,7 +226,8 @@ def topic_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
         "recall double, f1 double, training_time double",
     )
     if rows:
-        board.write.mode("overwrite").partitionBy("topic").parquet(os.path.join(out_dir, "leaderboard"))
+        for topic in {r["topic"] for r in rows}:
+            write_leaderboard(board.where(F.col("topic") == topic), os.path.join(out_dir, topic, "leaderboard"))
     return board
 
 
@@ -231,42 +236,53 @@ def _stream_training_dir(spark: SparkSession, data_dir: str) -> str:
     return os.path.join(shared_root(spark), "nodewatch", f"detector-{digest}")
 
 
+def train_on_buffer(buffer: DataFrame, names: list[str], size: int, root: str, scope: str = "global") -> DataFrame:
+    """Train on a full buffer: leaderboard of the five families, with the best one registered for ``scope``.
+
+    ``buffer`` has offset_id, features (of ``names``, in order) and label; with
+    fewer than ``size`` rows nothing is trained.  Models, leaderboard and fold
+    reports go to a new folder below ``root``, and the registry lies beside them.
+    """
+    spark = buffer.sparkSession
+    buffer = buffer.cache()
+    if buffer.count() < size:
+        return spark.createDataFrame([], _LEADERBOARD + ", is_best boolean")
+    folded = sampling.assign_folds(_vector_buffer(buffer), "offset_id", 5, SEED)
+    run_dir = os.path.join(root, f"run-{uuid.uuid4().hex[:12]}")
+    board, _ = cv_leaderboard_of(folded, None, "offset_id", "label", run_dir, names=names)
+    best = best_of(board, []).select("model").first()["model"]
+    ModelRegistry(spark, os.path.join(root, "registry")).register(scope, best, os.path.join(run_dir, "models", best), names)
+    return board.withColumn("is_best", F.col("model") == F.lit(best))
+
+
+def serving_model(spark: SparkSession, root: str, scope: str = "global"):
+    """The model that serves ``scope`` by the registry below ``root``, and its features; two Nones where there is none."""
+    entry = ModelRegistry(spark, os.path.join(root, "registry")).serving(scope)
+    if entry is None:
+        return None, None
+    model, meta = trees.load(entry["path"])
+    return model, meta["features"]
+
+
 def train_detector_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job over the first N training records: CV leaderboard and best flag.
 
-    Models, leaderboard and the registry entry of the best family are written
-    under the shared checkpoint folder, where the scoring job finds them.
+    Models, leaderboard and the registry are written under the shared checkpoint
+    folder, where the scoring job finds them.
     """
-    msgs = read_table(spark, data_dir, "sensor_messages")
-    n = MP.buffer_size_for(msgs)
-    buffer = MP.training_buffer(spark, data_dir, n)
-    schema = _LEADERBOARD + ", is_best boolean"
-    if buffer.count() < n or not buffer.first()["trained"]:
-        return spark.createDataFrame([], schema)
-    usable = _vector_buffer(buffer)
-    folded = sampling.assign_folds(usable, "offset_id", 5, SEED)
-    out_dir = _stream_training_dir(spark, data_dir)
-    board, _ = cv_leaderboard_of(folded, None, "offset_id", "label", out_dir)
-    best = best_of(board, []).select("model").first()["model"]
+    n = MP.buffer_size_for(read_table(spark, data_dir, "sensor_messages"))
     config = MP._race_names(read_table(spark, data_dir, "feature_sets"))
-    spark.createDataFrame(
-        [("global", best, os.path.join(out_dir, "models", best), config[1] if config else [])],
-        "scope string, model string, path string, features array<string>",
-    ).write.mode("overwrite").parquet(os.path.join(out_dir, "registry"))
-    return board.withColumn("is_best", F.col("model") == F.lit(best))
+    return train_on_buffer(MP.training_buffer(spark, data_dir, n), config[1] if config else [], n, _stream_training_dir(spark, data_dir))
 
 
 def promoted_model(spark: SparkSession, data_dir: str):
     """The serving model registered by the training job (training first if none is registered)."""
-    out_dir = _stream_training_dir(spark, data_dir)
-    reg = os.path.join(out_dir, "registry")
-    if not files.exists(spark, os.path.join(reg, "_SUCCESS")):
+    root = _stream_training_dir(spark, data_dir)
+    model, names = serving_model(spark, root)
+    if model is None:
         train_detector_from_stream(spark, data_dir)
-    if not files.exists(spark, os.path.join(reg, "_SUCCESS")):
-        return None, None
-    entry = spark.read.parquet(reg).first()
-    model, _ = trees.load(entry["path"])
-    return model, list(entry["features"])
+        model, names = serving_model(spark, root)
+    return model, names
 
 
 def score_records(records: DataFrame, model, names: list[str]) -> DataFrame:

@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nodewatch.operators.messages import attach_as_of
+from nodewatch.operators.metrics import weighted_metrics
 from nodewatch.operators.ordinals import with_ordinal
+from nodewatch.plans.sqlkit import weighted_metrics_sql
+from nodewatch.schema import LABEL
 from nodewatch.sources.tables import read_table
 
 METRICS = ["accuracy", "precision", "recall", "f1"]
@@ -109,15 +113,24 @@ def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def append_registry(entries: DataFrame, registry_dir: str) -> None:
-    """Append serving entries to the model registry table (Parquet, additive)."""
-    entries.write.mode("append").parquet(registry_dir)
+def serving_version_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live quality of every served version of the global model beside the accuracy it was promoted on.
 
-
-def serving_model(spark: SparkSession, registry_dir: str) -> DataFrame:
-    """The current entry per scope: the highest version registered."""
-    reg = spark.read.parquet(registry_dir)
-    return reg.groupBy("scope").agg(F.max_by(F.struct(*reg.columns), "version").alias("e")).select("e.*")
+    A version serves from its run's last finish until the next version's.
+    Predictions from before the first version form version 0; rows without label
+    or prediction are left out.
+    """
+    fold_scores = read_table(spark, data_dir, "fold_scores")
+    finished = fold_scores.groupBy("run_id").agg(F.max("finished_at").alias("serving_from"))
+    accuracy = best_model_per_run(spark, data_dir).select("run_id", F.col("avg_accuracy").alias("validated_accuracy"))
+    versions = promote_best_model(spark, data_dir).where("scope = 'global'").join(finished, "run_id").join(accuracy, "run_id")
+    scored = read_table(spark, data_dir, "predictions").where(F.col(LABEL).isNotNull() & F.col("prediction").isNotNull())
+    served = attach_as_of(scored.select(F.lit("global").alias("scope"), "scored_at", LABEL, "prediction"), versions,
+                          "scope", "scored_at", "serving_from", ["version"], "version")
+    quality = weighted_metrics(served.withColumn("version", F.coalesce("version", F.lit(0))), ["version"], LABEL, "prediction")
+    return versions.join(quality, "version", "full").select(
+        "version", "run_id", "model", "serving_from", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "accuracy", "precision", "recall",
+        "f1_score", "validated_accuracy", (F.col("accuracy") - F.col("validated_accuracy")).alias("gap"))
 
 
 _KEPT = """(SELECT * FROM (
@@ -155,3 +168,17 @@ v AS (SELECT *, row_number() OVER (PARTITION BY scope ORDER BY last_at, run_id)
              count(*) OVER (PARTITION BY scope) AS newest FROM runs)
 SELECT scope, version::INT AS version, run_id, model, version = newest AS current FROM v
 """
+
+_SERVED = f"""(SELECT v.*, l.serving_from, lead(l.serving_from) OVER (ORDER BY l.serving_from, v.version) AS until, b.avg_accuracy
+  FROM ({PROMOTE_BEST_MODEL_SQL}) v JOIN {_BEST} b USING (run_id)
+  JOIN (SELECT run_id, max(finished_at) AS serving_from FROM fold_scores GROUP BY run_id) l USING (run_id) WHERE v.scope = 'global')"""
+
+SERVING_VERSION_QUALITY_SQL = f"""
+WITH served AS {_SERVED},
+counts AS (SELECT coalesce(s.version, 0) AS version, p.Is_Malicious AS _y, p.prediction AS _p, count(*) AS _cnt
+  FROM predictions p LEFT JOIN served s ON p.scored_at >= s.serving_from AND (s.until IS NULL OR p.scored_at < s.until)
+  WHERE p.Is_Malicious IS NOT NULL AND p.prediction IS NOT NULL GROUP BY ALL)
+SELECT coalesce(s.version, m.version)::INT AS version, s.run_id, s.model, s.serving_from, coalesce(m.rows, 0)::BIGINT AS rows,
+       m.accuracy, m.precision, m.recall, m.f1_score, s.avg_accuracy AS validated_accuracy, m.accuracy - s.avg_accuracy AS gap
+FROM served s FULL JOIN {weighted_metrics_sql('counts', ['version'])} m ON s.version = m.version
+"""

@@ -53,6 +53,11 @@ def process_training_batch(batch: DataFrame, batch_id: int, root: str, config: t
         state.write_batch(spark.createDataFrame([(batch_id,)], "batch bigint"), trained_path, batch_id)
 
 
+def process_quarantine_batch(batch: DataFrame, batch_id: int, root: str, set_aside: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what ``set_aside`` finds in a batch to the quarantine table below ``root``, once however often the batch is replayed."""
+    state.write_batch(set_aside(batch), root, batch_id)
+
+
 def buffer_rows(spark: SparkSession, root: str, size: int) -> DataFrame:
     """The buffer as written by the stream, with the trained flag."""
     rows = state.read_outputs(spark, os.path.join(root, "buffer"), BUFFER_SCHEMA)
