@@ -5,7 +5,8 @@ variance per bucket, at most ``max_buckets`` per size), so state grows only
 logarithmically with the window.  Every ``clock`` insertions the detector
 compares every split of the window into an older and a newer part and drops
 the older part while their means differ by more than the variance-based cut
-of the test with confidence ``delta``.
+of the test with confidence ``delta``.  The test is stated for values from 0 to
+1; for other series, the cut is scaled by the range of the values seen so far.
 """
 
 from __future__ import annotations
@@ -25,10 +26,13 @@ class Adwin:
     total: float = 0.0
     variance: float = 0.0
     ticks: int = 0
+    low: float = math.inf
+    high: float = -math.inf
 
     def update(self, x: float) -> bool:
         """Add a value; True when a change was detected (the window shrank)."""
         self._insert(x)
+        self.low, self.high = min(self.low, x), max(self.high, x)
         self.ticks += 1
         if self.ticks % self.clock == 0 and self.width > self.min_window:
             return self._detect()
@@ -80,7 +84,7 @@ class Adwin:
                 m0, m1 = s0 / n0, (self.total - s0) / n1
                 m = 1.0 / (1.0 / n0 + 1.0 / n1)
                 dd = math.log(2 * math.log(self.width) / self.delta)
-                eps = math.sqrt(2 * v * dd / m) + 2.0 / (3 * m) * dd
+                eps = math.sqrt(2 * v * dd / m) + 2.0 / (3 * m) * dd * (self.high - self.low)
                 if abs(m0 - m1) > eps:
                     cut = True
                     break

@@ -203,7 +203,7 @@ def validate_and_route(
     head = F.to_json(
         F.struct(
             F.col("client_id").alias("clientId"),
-            F.date_format("requested_at", DATE_TIME_FORMAT).alias("DATE_TIME"),
+            F.date_format(F.to_utc_timestamp("requested_at", F.current_timezone()), DATE_TIME_FORMAT).alias("DATE_TIME"),
         )
     )
     rest = F.to_json(

@@ -91,11 +91,11 @@ def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def minmax_scale_by_cutoff(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Min-max scale with bounds from readings before ``cutoff``, applied unclipped to all."""
+    """Min-max scale with bounds from readings before ``cutoff`` (UTC), applied unclipped to all."""
     distinct = prepare.distinct_readings(_readings(spark, data_dir)).where(
         F.col("Timestamp").isNotNull()
     )
-    cut = F.to_timestamp(F.lit(cutoff))
+    cut = F.lit(f"{cutoff} UTC").cast("timestamp")
     split = F.when(F.col("Timestamp") < cut, F.lit("train")).otherwise(F.lit("test"))
     tagged = distinct.select("reading_id", split.alias("split"), *MEASURES, LABEL)
     scaled, _ = prepare.minmax_scale(tagged, tagged.where(F.col("split") == "train"))

@@ -2,16 +2,17 @@
 and retraining per topic generation.
 
 Records are read with their attached feature set; each (topic, feature)
-series runs through an ADWIN detector in arrival order inside a grouped
-Pandas function, the only sequential step.  Any alarm on a record starts a
-new generation of that topic's buffer, and every full buffer is trained.
+series runs through an ADWIN detector in arrival order, the only sequential
+step.  Any alarm on a record starts a new generation of that topic's buffer, and
+every full buffer is trained.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,40 +26,41 @@ from nodewatch.plans.models import buffer_layouts, in_layout
 from nodewatch.schema import MODEL_FAMILIES
 from nodewatch.session import shared_work_dir
 from nodewatch.sources.tables import read_table
+from nodewatch.streaming.drift import series_of
 
 DELTA = 0.002
 _DRIFT_SCHEMA = "topic string, feature string, offset_id bigint, position bigint, width bigint, mean double"
+_ALARMS = pa.schema([("topic", pa.string()), ("feature", pa.string()), ("offset_id", pa.int64()), ("position", pa.int64()),
+                     ("width", pa.int64()), ("mean", pa.float64())])
 
 
-def feature_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(topic, feature, offset_id, value) for marked selector records, one row per attached feature."""
-    att = MP.attach_latest(read_table(spark, data_dir, "sensor_messages"), read_table(spark, data_dir, "feature_sets"))
-    objs = M.object_records(att.where(F.col("marked")))
-    fields = M.as_map(F.col("msg_value"))
-    vec = objs.select("topic", "offset_id", "features",
-                      M.feature_vector_dynamic(fields, F.col("features")).alias("_v"))
-    return vec.select(
-        "topic", "offset_id", F.posexplode(F.arrays_zip("features", "_v")).alias("_i", "_z")
-    ).select("topic", F.col("_z.features").alias("feature"), "offset_id", F.col("_z._v").alias("value")).where(
-        F.col("value").isNotNull()
-    )
+def change_points(series: DataFrame, delta: float = DELTA) -> DataFrame:
+    """The records at which the window of their series (topic, feature, offset_id, value) shrank.
+
+    Columns: topic, feature, offset_id, position in the series, and width and
+    mean of the window that is left.  Rows are read in order, a batch at a time,
+    so a task holds one detector however long a series is.
+    """
+    names = ["topic", "feature", "offset_id", "position", "width", "mean"]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, detector = None, Adwin(delta=delta)
+        for batch in batches:
+            found = []
+            for topic, feature, offset, value in zip(*(batch.column(c).to_pylist() for c in ("topic", "feature", "offset_id", "value"))):
+                if (topic, feature) != key:
+                    key, detector = (topic, feature), Adwin(delta=delta)
+                if detector.update(value):
+                    found.append((topic, feature, offset, detector.ticks, detector.width, detector.total / max(detector.width, 1)))
+            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in found], _ALARMS)
 
-def _adwin_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("offset_id", kind="stable")
-    det = Adwin(delta=DELTA)
-    out = []
-    for pos, (off, val) in enumerate(zip(pdf["offset_id"].to_numpy(), pdf["value"].to_numpy()), start=1):
-        if det.update(float(val)):
-            out.append((pdf["topic"].iat[0], pdf["feature"].iat[0], int(off), pos, det.width,
-                        det.total / det.width if det.width else None))
-    return pd.DataFrame(out, columns=["topic", "feature", "offset_id", "position", "width", "mean"])
+    keys = ["topic", "feature"]
+    return series.repartition(*keys).sortWithinPartitions(*keys, "offset_id").mapInArrow(run, _DRIFT_SCHEMA)
 
 
 def detect_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change points per selector topic and feature: the record at which ADWIN shrank its window."""
-    series = feature_series(spark, data_dir)
-    return series.groupBy("topic", "feature").applyInPandas(_adwin_group, _DRIFT_SCHEMA)
+    return change_points(series_of(read_table(spark, data_dir, "sensor_messages"), read_table(spark, data_dir, "feature_sets")))
 
 
 def generations(spark: SparkSession, data_dir: str) -> DataFrame:
