@@ -71,6 +71,33 @@ def binary_detection_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_metrics(preds, LABEL, "prediction")
 
 
+def flagged_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors that the detector has flagged: how often, when, and where they were last seen.
+
+    ``ip_address`` is that of the sensor's latest reading with an address and a
+    time, and null for a sensor without one.
+    """
+    flag = F.col("prediction") == 1
+    scored = read_table(spark, data_dir, "predictions").where("sensorId is not null and prediction is not null")
+    flagged = scored.groupBy("sensorId").agg(
+        F.count("*").alias("records"), F.count_if(flag).alias("flagged"), F.min(F.when(flag, F.col("scored_at"))).alias("first_flagged_at"),
+        F.max(F.when(flag, F.col("scored_at"))).alias("last_flagged_at")).where("flagged > 0")
+    seen = read_table(spark, data_dir, "readings").where("IP_Address is not null and Timestamp is not null")
+    address = seen.groupBy(F.col("Node_ID").alias("sensorId")).agg(F.max_by("IP_Address", F.struct("Timestamp", "reading_id")).alias("ip_address"))
+    return flagged.join(address, "sensorId", "left").select(
+        "sensorId", "records", "flagged", (F.col("flagged") / F.col("records")).alias("flagged_share"), "first_flagged_at", "last_flagged_at", "ip_address")
+
+
+FLAGGED_SENSORS_SQL = """
+WITH s AS (SELECT sensorId, count(*) AS records, count(*) FILTER (prediction = 1) AS flagged,
+                  min(scored_at) FILTER (prediction = 1) AS first_flagged_at, max(scored_at) FILTER (prediction = 1) AS last_flagged_at
+           FROM predictions WHERE sensorId IS NOT NULL AND prediction IS NOT NULL GROUP BY sensorId),
+a AS (SELECT Node_ID, IP_Address, row_number() OVER (PARTITION BY Node_ID ORDER BY "Timestamp" DESC, reading_id DESC) AS n
+      FROM readings WHERE IP_Address IS NOT NULL AND "Timestamp" IS NOT NULL)
+SELECT sensorId, records, flagged, flagged / records AS flagged_share, first_flagged_at, last_flagged_at, IP_Address AS ip_address
+FROM s LEFT JOIN a ON a.Node_ID = s.sensorId AND a.n = 1 WHERE flagged > 0
+"""
+
 _USABLE = "SELECT * FROM predictions WHERE Is_Malicious IS NOT NULL AND prediction IS NOT NULL"
 _WINDOW_N = (
     f"(SELECT CASE WHEN count(*) < {SMALL_TABLE_ROWS} THEN {SMALL_TABLE_WINDOW} "

@@ -1,4 +1,4 @@
-"""Quarantine, archive columns and served versions against reference SQL; streams set the same records aside."""
+"""Quarantine, archive columns, served versions and flagged sensors against reference SQL; streams set the same records aside."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from nodewatch.plans import archive, quarantine, registry
+from nodewatch.plans import archive, quality, quarantine, registry
 from nodewatch.sources.registry import ModelRegistry
 from nodewatch.streaming import jobs
 from tests.oracle import assert_same_rows, duck
@@ -15,6 +15,7 @@ from tests.oracle import assert_same_rows, duck
 CASES = [
     ("quarantined_records", quarantine.quarantined_records, quarantine.QUARANTINED_RECORDS_SQL),
     ("archive_columns_after", archive.archive_columns_after, archive.ARCHIVE_COLUMNS_AFTER_SQL),
+    ("flagged_sensors", quality.flagged_sensors, quality.FLAGGED_SENSORS_SQL),
     ("serving_version_quality", registry.serving_version_quality, registry.SERVING_VERSION_QUALITY_SQL),
 ]
 
