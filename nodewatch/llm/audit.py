@@ -1,19 +1,16 @@
 """Audit how document filters interact when they are applied one after another, in every order.
 
-Each filter has a table of the ids that fail it.  What is left after some filters
-is the table of documents anti-joined with theirs; what another one then removes
-is its own table semi-joined with what is left.  Which filters came before matters, not
-their order, so every order is put together from the counts of these sets.
-
-All tables lie in buckets sorted by id, so none of these joins shuffles a row,
-and only counts leave them.
+What an order's filters do to a document depends only on which of them it
+fails.  One pass over the documents judges each by every filter; those that
+fail the same ones are then counted together.  The filters are applied to these
+groups in every order, so the plan and what the joins hold stay as small as they are,
+however many documents there are.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations, permutations
 
 import numpy as np
@@ -21,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nodewatch.llm.corpus import stored_sorted, text_slices, written
+from nodewatch.llm.corpus import text_slices, written
 from nodewatch.llm.shingles import word_hashes
 from nodewatch.sources.tables import read_table
 
-#: Documents in one bucket of the id tables.
+#: Documents that one task compares with the first of their text, where the usual number of tasks would leave it more.
 BUCKET_ROWS = 2_000_000
 #: Characters that mark-up and shell text are full of.
 MARKS = b"#$%&*|"
@@ -71,26 +68,34 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(id, doc, part, digest, failures, good, toxic) per document; failures lists the filters that need no other document.
+    """(doc, part, digest, failures, good, toxic) per document; failures lists the filters that need no other document.
 
-    ``id`` tells rows apart once the result is written.  ``part`` is the language,
-    or empty for none; ``good`` and ``toxic`` are 1 where the labels say so.
+    ``part`` is the language, or empty for none; ``good`` and ``toxic`` are 1 where the labels say so.
     """
     known = labels.where("doc_id is not null").groupBy("doc_id").agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
     failures = F.filter(F.array(*(F.when(F.expr(fails), F.lit(name)) for name, fails in FILTERS.items())), lambda name: name.isNotNull())
     found = measured(docs).select("doc_id", "part", "digest", failures.alias("failures")).join(known, "doc_id", "left")
-    return found.select(F.monotonically_increasing_id().alias("id"), F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "part", "digest", "failures",
+    return found.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "part", "digest", "failures",
                         F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("toxic", F.lit(0)).alias("toxic"))
 
 
-def _removed(tables: dict[str, DataFrame], failed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The documents that each filter removes after every set of other filters: before and the columns of ``failed``."""
-    removed = []
-    for before in (b for size in range(len(tables)) for b in combinations(tables, size)):
-        left = reduce(lambda rows, name: rows.join(tables[name], "id", "left_anti"), before, docs)
-        removed.append(failed.where(~F.col("filter").isin(*before)).join(left, "id", "left_semi").withColumn("before", F.lit("".join(before))))
-    return reduce(DataFrame.union, removed)
+def failure_groups(rows: DataFrame) -> DataFrame:
+    """Counts of ``judged`` documents per part and failures, REPEATED among them: rows, good and toxic."""
+    first = rows.groupBy("digest").agg(F.min("doc").alias("doc")).withColumn("first", F.lit(True))
+    failures = F.when(F.col("first"), F.col("failures")).otherwise(F.array_append("failures", F.lit(REPEATED)))
+    tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows.count() // BUCKET_ROWS)
+    return rows.repartition(tasks, "digest", "doc").join(first, ["digest", "doc"], "left").groupBy("part", failures.alias("failures")).agg(
+        F.count("*").alias("rows"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic"))
+
+
+def _removed(groups: DataFrame, names: str) -> DataFrame:
+    """What each filter removes after every set of other filters: part, before, filter, removed, good_lost and toxic_lost."""
+    sets = F.array(*(F.lit("".join(before)) for size in range(len(names)) for before in combinations(names, size)))
+    failing = groups.select("*", F.explode("failures").alias("filter")).select("*", F.explode(sets).alias("before"))
+    left = failing.where(~F.exists("failures", lambda name: F.col("before").contains(name)))
+    return left.groupBy("part", "before", "filter").agg(
+        F.sum("rows").alias("removed"), F.sum("good").alias("good_lost"), F.sum("toxic").alias("toxic_lost"))
 
 
 def _steps(names: str) -> Column:
@@ -111,31 +116,16 @@ def filter_audit(docs: DataFrame, labels: DataFrame) -> DataFrame:
     documents of their own.  Of equal texts, those with the least doc_id pass the
     filter for repeated texts.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    rows = written(judged(docs, labels), "judged")
-    buckets = 1 + rows.count() // BUCKET_ROWS
-    first = rows.groupBy("digest").agg(F.min("doc").alias("doc"))
-    failing = {name: rows.where(F.array_contains("failures", name)) for name in FILTERS}
-    failing[REPEATED] = rows.join(first, ["digest", "doc"], "left_anti")
-    kept = ["id", "part", "good", "toxic"]
-    failed = reduce(DataFrame.union, (rows.select(*kept, F.lit(name).alias("filter")) for name, rows in failing.items()))
-    names = {name: stored_sorted(rows.select("id"), "id", "failing", buckets) for name, rows in failing.items()}
-    names |= {"failed": stored_sorted(failed, "id", "failed", buckets), "all": stored_sorted(rows.select(*kept), "id", "audited", buckets)}
-    tables = {name: spark.table(table) for name, table in names.items()}
-    failed, everyone = tables.pop("failed"), tables.pop("all")
-    removals = written(_removed(tables, failed, everyone).groupBy("part", "before", "filter").agg(
-        F.count("*").alias("removed"), F.sum("good").alias("good_lost"), F.sum("toxic").alias("toxic_lost")), "removals")
-    parts = written(everyone.groupBy("part").agg(F.count("*").alias("rows")), "parts")
-    for table in names.values():
-        spark.sql(f"DROP TABLE {table}")
-
-    steps = parts.select("part", "rows", F.inline(_steps("".join(tables)))).join(removals, ["part", "before", "filter"], "left")
+    names = "".join([*FILTERS, REPEATED])
+    groups = written(failure_groups(written(judged(docs, labels), "judged")), "failure_groups")
+    parts = groups.groupBy("part").agg(F.sum("rows").alias("rows"))
+    steps = parts.select("part", "rows", F.inline(_steps(names))).join(_removed(groups, names), ["part", "before", "filter"], "left")
     steps = steps.fillna(0, ["removed", "good_lost", "toxic_lost"])
     of_filter, so_far = Window.partitionBy("part", "filter"), Window.partitionBy("part", "filter_order").orderBy("step")
     removed_after = lambda filters: F.max(F.when(F.length("before") == filters, F.col("removed"))).over(of_filter)
     return steps.select(
         "part", "filter_order", "step", (F.col("rows") - F.sum("removed").over(so_far)).alias("kept"), "removed",
-        (removed_after(0) - F.col("removed")).alias("redundant"), removed_after(len(tables) - 1).alias("unique_fails"),
+        (removed_after(0) - F.col("removed")).alias("redundant"), removed_after(len(names) - 1).alias("unique_fails"),
         "good_lost", "toxic_lost", F.sum("removed").over(of_filter).alias("shapley"))
 
 

@@ -84,6 +84,15 @@ def test_filters_are_audited_in_every_order(spark, monkeypatch):
         assert all(got[part, o, s][6] == totals[o[s - 1]] for o in map("".join, permutations("ABCDE")) for s in range(1, 6))
 
 
+def test_documents_that_fail_the_same_filters_are_counted_together(spark):
+    rows = [(1, "some short text", "en"), (2, "some short text", "en"), (3, "some short text", "en"), (4, "other short text", "en"), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(2, 1, 0), (4, 0, 1)], "doc_id long, quality int, toxic int")
+    groups = audit.failure_groups(audit.judged(docs, labels)).collect()
+    assert sorted((r.part, "".join(r.failures), r.rows, r.good, r.toxic) for r in groups) == [
+        ("", "A", 1, 0, 1), ("en", "A", 2, 0, 1), ("en", "AE", 2, 1, 0)]
+
+
 @pytest.mark.skipif(not os.path.exists(os.path.join(FOLDER, "piece_bpe_32k.model")), reason="TOKENIZER_DIR names no tokenizers")
 def test_links_equal_brute_force_with_few_or_many_common_pairs(spark, monkeypatch):
     monkeypatch.setattr(alignment, "SEGMENT_CHARS", 50)
