@@ -93,3 +93,19 @@ def test_shared_passes_grow_equal_models(spark, rows, leaves, monkeypatch):
     x = np.random.default_rng(5).normal(size=(500, 3))
     assert all(np.allclose(a.margin(x), b.margin(x)) for a, b in zip(apart, shared))
     assert all(m.state.seconds > 0 for m in apart + shared)
+
+
+def test_shared_passes_count_only_the_smaller_children(spark, rows, monkeypatch):
+    monkeypatch.setattr(B, "ROWS_PER_TASK", 100)
+    total, counted = B._SharedBlocks.total, []
+
+    def observed(*args):
+        found = total(*args)
+        counted.append({m: histograms.shape for m, (histograms, _) in found.items()})
+        return found
+
+    monkeypatch.setattr(B._SharedBlocks, "total", observed)
+    params = B.BoostParams(rounds=2, learning_rate=0.3, max_depth=3)
+    model = B.fit_many(rows, ["a", "b", "c"], "y", [(params, "w")], "id", cuts=[list(np.linspace(-2, 2, 15))] * 3)[0]
+    assert all(len(t.feature) > 7 for t in model.state.trees)
+    assert counted == [{0: (3, nodes, 3, 16)} for nodes in (1, 1, 2)] * 2
