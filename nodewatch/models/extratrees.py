@@ -6,361 +6,18 @@ node's minimum and maximum, and keeps the candidate with the largest Gini
 decrease.  No bootstrap: each tree sees all training rows.  Trees grow until
 nodes are pure or every measure is constant in them.
 
-Growth follows the PLANET pattern (Panda et al., 2009).  While a node holds
-more than ``local_rows`` rows (and always while it holds over a quarter of
-all rows) it is split by a distributed pass: one Spark job per level for all
-trees together, in which every task reduces its rows to per-(tree, node,
-candidate, side) class counts and measure bounds.  Smaller nodes are finished
-by ``groupBy(tree, node)`` grouped tasks, each holding a bounded share.  Random draws come from
-generators seeded by (seed, tree, node), so the forest does not depend on
-partitioning.
+The forest does not depend on partitioning, nor on ``local_rows``, the size from
+which a node's subtree is grown in one task.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass, field
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-@dataclass
-class Tree:
-    feature: list = field(default_factory=list)
-    threshold: list = field(default_factory=list)
-    left: list = field(default_factory=list)
-    right: list = field(default_factory=list)
-    value: list = field(default_factory=list)
-    gain: list = field(default_factory=list)
-    #: 1 for the root, 2p and 2p + 1 below p: draws depend on it, not on when a node was grown.
-    path: list = field(default_factory=list)
-
-    def add(self, value: float, path: int = 0) -> int:
-        self.path.append(path)
-        self.feature.append(-1)
-        self.threshold.append(0.0)
-        self.left.append(-1)
-        self.right.append(-1)
-        self.value.append(value)
-        self.gain.append(0.0)
-        return len(self.feature) - 1
-
-    def arrays(self):
-        return (np.asarray(self.feature, dtype=np.int64), np.asarray(self.threshold, dtype=float),
-                np.asarray(self.left, dtype=np.int64), np.asarray(self.right, dtype=np.int64),
-                np.asarray(self.value, dtype=float))
-
-
-def _route(arrays, x: np.ndarray) -> np.ndarray:
-    """Leaf (or current frontier node) index of each row."""
-    feat, thr, left, right, _ = arrays
-    idx = np.zeros(x.shape[0], dtype=np.int64)
-    active = feat[idx] >= 0
-    while active.any():
-        rows = np.nonzero(active)[0]
-        f = feat[idx[rows]]
-        go_left = x[rows, f] <= thr[idx[rows]]
-        idx[rows] = np.where(go_left, left[idx[rows]], right[idx[rows]])
-        active[rows] = feat[idx[rows]] >= 0
-    return idx
-
-
-def _gini(n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
-    n = n0 + n1
-    with np.errstate(invalid="ignore", divide="ignore"):
-        p = np.where(n > 0, n1 / np.maximum(n, 1), 0.0)
-    return 2 * p * (1 - p)
-
-
-def _candidates(rng, lo: np.ndarray, hi: np.ndarray, k: int):
-    """Up to k (feature, threshold) pairs among non-constant features, thresholds uniform in [lo, hi)."""
-    out = []
-    for f in rng.permutation(len(lo)):
-        if hi[f] > lo[f]:
-            out.append((int(f), float(rng.uniform(lo[f], hi[f]))))
-            if len(out) == k:
-                break
-    return out
-
-
-def _grow_local(x: np.ndarray, y: np.ndarray, seed: int, tree: int, root: int, k: int):
-    """Grow the subtree of one small node in memory; returns node records with local ids.  ``root`` is its path."""
-    records = []
-
-    def build(rows: np.ndarray, local: int, path: int, counter: list) -> None:
-        n1 = float(y[rows].sum())
-        n = len(rows)
-        rec = {"local": local, "feature": -1, "threshold": 0.0, "left": -1, "right": -1,
-               "value": n1 / n, "gain": 0.0}
-        records.append(rec)
-        if n < 2 or n1 in (0.0, float(n)):
-            return
-        rng = np.random.default_rng([seed, tree, path])
-        xs = x[rows]
-        cands = _candidates(rng, xs.min(axis=0), xs.max(axis=0), k)
-        if not cands:
-            return
-        parent = n * _gini(np.array([n - n1]), np.array([n1]))[0]
-        best = None
-        for f, t in cands:
-            m = xs[:, f] <= t
-            nl, nl1 = m.sum(), y[rows][m].sum()
-            nr, nr1 = n - nl, n1 - nl1
-            child = nl * _gini(np.array([nl - nl1]), np.array([nl1]))[0] + nr * _gini(
-                np.array([nr - nr1]), np.array([nr1]))[0]
-            dec = parent - child
-            if best is None or dec > best[0]:
-                best = (dec, f, t, m)
-        dec, f, t, m = best
-        rec.update(feature=f, threshold=t, gain=dec)
-        counter[0] += 1
-        rec["left"] = counter[0]
-        build(rows[m], counter[0], 2 * path, counter)
-        counter[0] += 1
-        rec["right"] = counter[0]
-        build(rows[~m], counter[0], 2 * path + 1, counter)
-
-    build(np.arange(len(y)), 0, root, [0])
-    return records
-
-
-class ExtraTreesModel:
-    """A fitted forest: node arrays per tree; scoring runs in Arrow-batched tasks."""
 
-    def __init__(self, trees: list[Tree], features: list[str], importances: np.ndarray):
-        self.trees = trees
-        self.features = features
-        self.featureImportances = importances
-
-    def probability(self, x: np.ndarray) -> np.ndarray:
-        total = np.zeros(x.shape[0])
-        for t in self.trees:
-            arr = t.arrays()
-            total += arr[4][_route(arr, x)]
-        return total / len(self.trees)
-
-    def transform(self, df: DataFrame, keep: list[str]) -> DataFrame:
-        """Add ``probability`` (class-1 share of leaves) and ``prediction`` (probability > 0.5)."""
-        model, cols = self, list(self.features)
-        fields = ", ".join(f"{df.schema[c].name} {df.schema[c].dataType.simpleString()}" for c in keep)
-        schema = (fields + ", " if fields else "") + "probability double"
-
-        def run(batches):
-            for b in batches:
-                x = np.column_stack([b.column(c).cast(pa.float64()).to_numpy(zero_copy_only=False) for c in cols])
-                p = model.probability(x)
-                yield pa.RecordBatch.from_arrays([b.column(c) for c in keep] + [pa.array(p)],
-                                                 names=[*keep, "probability"])
-
-        out = df.select(*keep, *[c for c in cols if c not in keep]).mapInArrow(run, schema)
-        return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+from nodewatch.models import forests
 
 
 def fit(df: DataFrame, features: list[str], label: str, trees: int = 100, seed: int = 42,
-        local_rows: int = 50_000, max_features: int | None = None) -> ExtraTreesModel:
+        local_rows: int = forests.LOCAL_ROWS, max_features: int | None = None) -> forests.Forest:
     """Fit the forest on complete rows of ``df`` (numeric ``features``, 0/1 ``label``)."""
-    p = len(features)
-    k = max_features or max(1, int(math.sqrt(p)))
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in features],
-                     F.col(label).cast("double").alias("_y")).cache()
-    stats = data.agg(F.count(F.lit(1)).alias("n"), F.sum("_y").alias("n1"),
-                     *[F.min(c).alias(f"lo{i}") for i, c in enumerate(features)],
-                     *[F.max(c).alias(f"hi{i}") for i, c in enumerate(features)]).first()
-    n, n1 = int(stats["n"]), float(stats["n1"] or 0.0)
-    forest = [Tree() for _ in range(trees)]
-    # frontier[(tree, node)] = (rows, class-1 rows, lo, hi)
-    frontier = {}
-    lo = np.array([stats[f"lo{i}"] for i in range(p)], dtype=float)
-    hi = np.array([stats[f"hi{i}"] for i in range(p)], dtype=float)
-    for t in range(trees):
-        root = forest[t].add(n1 / n if n else 0.0, 1)
-        frontier[(t, root)] = (n, n1, lo, hi)
-
-    while True:
-        big = {key: v for key, v in frontier.items() if v[0] > local_rows and 0 < v[1] < v[0]}
-        if not big:
-            break
-        plans = {}
-        for (t, node), (cnt, c1, nlo, nhi) in big.items():
-            cands = _candidates(np.random.default_rng([seed, t, forest[t].path[node]]), nlo, nhi, k)
-            if cands:
-                plans[(t, node)] = cands
-        for key in big:
-            if key not in plans:
-                frontier.pop(key)
-        if not plans:
-            break
-        stats_rows = _distributed_pass(data, features, forest, plans)
-        for (t, node), cands in plans.items():
-            cnt, c1, _, _ = frontier.pop((t, node))
-            parent = cnt * _gini(np.array([cnt - c1]), np.array([c1]))[0]
-            best = None
-            for ci, (f, thr) in enumerate(cands):
-                s = stats_rows[(t, node, ci)]
-                (l0, l1, llo, lhi), (r0, r1, rlo, rhi) = s
-                dec = parent - ((l0 + l1) * _gini(np.array([l0]), np.array([l1]))[0]
-                                + (r0 + r1) * _gini(np.array([r0]), np.array([r1]))[0])
-                if (l0 + l1) > 0 and (r0 + r1) > 0 and (best is None or dec > best[0]):
-                    best = (dec, f, thr, s)
-            if best is None:
-                continue
-            dec, f, thr, ((l0, l1, llo, lhi), (r0, r1, rlo, rhi)) = best
-            tree = forest[t]
-            tree.feature[node], tree.threshold[node], tree.gain[node] = f, thr, dec
-            left = tree.add(l1 / (l0 + l1), 2 * tree.path[node])
-            right = tree.add(r1 / (r0 + r1), 2 * tree.path[node] + 1)
-            tree.left[node], tree.right[node] = left, right
-            frontier[(t, left)] = (l0 + l1, l1, llo, lhi)
-            frontier[(t, right)] = (r0 + r1, r1, rlo, rhi)
-
-    small = {key for key, v in frontier.items() if 0 < v[1] < v[0]}
-    if small:
-        _finish_locally(data, features, forest, small, seed, k)
-    data.unpersist()
-    return ExtraTreesModel(forest, list(features), _importances(forest, p))
-
-
-def _distributed_pass(data: DataFrame, features: list[str], forest: list[Tree], plans: dict):
-    """Class counts and measure bounds per (tree, node, candidate, side) for the planned splits."""
-    arrays = [t.arrays() for t in forest]
-    plan_list = [(t, node, ci, f, thr) for (t, node), cands in plans.items() for ci, (f, thr) in enumerate(cands)]
-    p = len(features)
-    cols = list(features)
-    schema = ("t int, node long, ci int, side int, n0 double, n1 double, "
-              + ", ".join(f"lo{i} double, hi{i} double" for i in range(p)))
-
-    def run(batches):
-        acc = {}
-        by_tree = {}
-        for t, node, ci, f, thr in plan_list:
-            by_tree.setdefault(t, []).append((node, ci, f, thr))
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = np.column_stack([b.column(c).to_numpy(zero_copy_only=False) for c in cols])
-            y = b.column("_y").to_numpy(zero_copy_only=False)
-            for t, items in by_tree.items():
-                where = _route(arrays[t], x)
-                for node, ci, f, thr in items:
-                    rows = where == node
-                    if not rows.any():
-                        continue
-                    xs, ys = x[rows], y[rows]
-                    m = xs[:, f] <= thr
-                    for side, mask in ((0, m), (1, ~m)):
-                        if not mask.any():
-                            continue
-                        part = xs[mask]
-                        cur = (float((1 - ys[mask]).sum()), float(ys[mask].sum()), part.min(axis=0), part.max(axis=0))
-                        key = (t, node, ci, side)
-                        if key in acc:
-                            a = acc[key]
-                            acc[key] = (a[0] + cur[0], a[1] + cur[1], np.minimum(a[2], cur[2]), np.maximum(a[3], cur[3]))
-                        else:
-                            acc[key] = cur
-        if acc:
-            keys = list(acc)
-            cols_out = {"t": [k[0] for k in keys], "node": [k[1] for k in keys], "ci": [k[2] for k in keys],
-                        "side": [k[3] for k in keys], "n0": [acc[k][0] for k in keys],
-                        "n1": [acc[k][1] for k in keys]}
-            for i in range(p):
-                cols_out[f"lo{i}"] = [float(acc[k][2][i]) for k in keys]
-                cols_out[f"hi{i}"] = [float(acc[k][3][i]) for k in keys]
-            types = [("t", pa.int32()), ("node", pa.int64()), ("ci", pa.int32()), ("side", pa.int32()),
-                     ("n0", pa.float64()), ("n1", pa.float64())]
-            types += [(f"{b}{i}", pa.float64()) for i in range(p) for b in ("lo", "hi")]
-            yield pa.RecordBatch.from_pydict(cols_out, schema=pa.schema(types))
-
-    partial = data.mapInArrow(run, schema)
-    merged = partial.groupBy("t", "node", "ci", "side").agg(
-        F.sum("n0").alias("n0"), F.sum("n1").alias("n1"),
-        *[F.min(f"lo{i}").alias(f"lo{i}") for i in range(p)],
-        *[F.max(f"hi{i}").alias(f"hi{i}") for i in range(p)],
-    ).collect()
-    out = {}
-    empty = (0.0, 0.0, np.zeros(p), np.zeros(p))
-    for r in merged:
-        out.setdefault((r["t"], r["node"], r["ci"]), [empty, empty])[r["side"]] = (
-            r["n0"], r["n1"], np.array([r[f"lo{i}"] for i in range(p)]), np.array([r[f"hi{i}"] for i in range(p)]))
-    for key in [(t, node, ci) for (t, node), cands in plans.items() for ci in range(len(cands))]:
-        out.setdefault(key, [empty, empty])
-    return {k: tuple(v) for k, v in out.items()}
-
-
-def _finish_locally(data: DataFrame, features: list[str], forest: list[Tree], small: set, seed: int, k: int):
-    """Grow every small frontier node's subtree in one grouped task per (tree, node)."""
-    arrays = [t.arrays() for t in forest]
-    wanted = {}
-    paths = {(t, node): forest[t].path[node] for t, node in small}
-    for t, node in small:
-        wanted.setdefault(t, set()).add(node)
-    cols = list(features)
-    p = len(cols)
-    schema = "t int, node long, " + ", ".join(f"x{i} double" for i in range(p)) + ", y double"
-
-    def tag(batches):
-        for b in batches:
-            x = np.column_stack([b.column(c).to_numpy(zero_copy_only=False) for c in cols])
-            y = b.column("_y").to_numpy(zero_copy_only=False)
-            parts_t, parts_n, parts_x, parts_y = [], [], [], []
-            for t, nodes in wanted.items():
-                where = _route(arrays[t], x)
-                hit = np.isin(where, list(nodes))
-                if hit.any():
-                    parts_t.append(np.full(hit.sum(), t, dtype=np.int32))
-                    parts_n.append(where[hit])
-                    parts_x.append(x[hit])
-                    parts_y.append(y[hit])
-            if parts_t:
-                xs = np.concatenate(parts_x)
-                d = {"t": np.concatenate(parts_t), "node": np.concatenate(parts_n)}
-                for i in range(p):
-                    d[f"x{i}"] = xs[:, i]
-                d["y"] = np.concatenate(parts_y)
-                yield pa.RecordBatch.from_pydict(d)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        t, node = int(pdf["t"].iat[0]), int(pdf["node"].iat[0])
-        x = pdf[[f"x{i}" for i in range(p)]].to_numpy()
-        recs = _grow_local(x, pdf["y"].to_numpy(), seed, t, paths[t, node], k)
-        out = pd.DataFrame(recs)
-        out.insert(0, "node", node)
-        out.insert(0, "t", t)
-        return out
-
-    out_schema = ("t int, node long, local long, feature long, threshold double, left long, right long, "
-                  "value double, gain double")
-    grown = data.mapInArrow(tag, schema).groupBy("t", "node").applyInPandas(grow, out_schema).collect()
-    subtrees = {}
-    for r in grown:
-        subtrees.setdefault((r["t"], r["node"]), []).append(r)
-    for (t, node), recs in subtrees.items():
-        recs.sort(key=lambda r: r["local"])
-        tree = forest[t]
-        ids = {0: node}
-        for r in recs[1:]:
-            ids[r["local"]] = tree.add(r["value"])
-        for r in recs:
-            gid = ids[r["local"]]
-            tree.value[gid] = r["value"]
-            if r["feature"] >= 0:
-                tree.feature[gid], tree.threshold[gid], tree.gain[gid] = r["feature"], r["threshold"], r["gain"]
-                tree.left[gid], tree.right[gid] = ids[r["left"]], ids[r["right"]]
-
-
-def _importances(forest: list[Tree], p: int) -> np.ndarray:
-    """Mean over trees of each tree's normalised total Gini decrease per measure."""
-    total = np.zeros(p)
-    for t in forest:
-        imp = np.zeros(p)
-        for f, g in zip(t.feature, t.gain):
-            if f >= 0:
-                imp[f] += g
-        s = imp.sum()
-        if s > 0:
-            total += imp / s
-    return total / len(forest)
+    return forests.fit(df, features, label, trees, seed, drawn=True, measures=max_features, local_rows=local_rows)
