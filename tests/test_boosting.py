@@ -109,3 +109,35 @@ def test_shared_passes_count_only_the_smaller_children(spark, rows, monkeypatch)
     model = B.fit_many(rows, ["a", "b", "c"], "y", [(params, "w")], "id", cuts=[list(np.linspace(-2, 2, 15))] * 3)[0]
     assert all(len(t.feature) > 7 for t in model.state.trees)
     assert counted == [{0: (3, nodes, 3, 16)} for nodes in (1, 1, 2)] * 2
+
+
+def test_best_first_trees_take_a_pass_for_each_level(spark, rows, monkeypatch):
+    monkeypatch.setattr(B, "ROWS_PER_TASK", 100)
+    total, passes = B._SharedBlocks.total, []
+    monkeypatch.setattr(B._SharedBlocks, "total", lambda *args: passes.append(1) or total(*args))
+    params = B.BoostParams(rounds=1, max_depth=None, max_leaves=12, min_child_rows=2)
+    tree = B.fit_many(rows, ["a", "b", "c"], "y", [(params, "w")], "id")[0].state.trees[0]
+
+    def levels(node):
+        return 0 if tree.feature[node] < 0 else 1 + max(levels(tree.left[node]), levels(tree.right[node]))
+
+    assert sum(f >= 0 for f in tree.feature) == 11
+    assert len(passes) <= levels(0) + 2
+
+
+def test_small_and_large_nodes_are_counted_alike():
+    rng = np.random.default_rng(3)
+    columns, values = rng.integers(0, 16, (5, 3000)), rng.random((3, 3000))
+    rows = np.flatnonzero(rng.random(3000) < 0.5)
+    codes = B._paired(columns, 16)
+    for part in (rows, rows[:100]):  # more and fewer rows than pairs of bins
+        expected = [[np.bincount(c[part], v[part], 16) for c in columns] for v in values]
+        found = B._histogram(codes, 16, part, lambda r: [v[r] for v in values], np.ones(5, bool))
+        assert np.allclose(found, expected)
+
+
+def test_cuts_are_close_to_quantiles_of_all_tasks(spark):
+    data = spark.range(0, 100_000, 1, 7).selectExpr("cast(id as double) a", "cast(id % 3 as double) b")
+    a, b = B._quantiles(data, 4)
+    assert np.allclose(a, [24_999, 49_999, 74_999], atol=100)
+    assert b == [0.0, 1.0, 2.0]
