@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from nodewatch.llm import jaccard, packing, passages, rules, toxicity
 from nodewatch.llm.bpe import default_tokenizer
-from nodewatch.llm.corpus import unused_name, written
+from nodewatch.llm.corpus import unused_name
 from nodewatch.sources.tables import read_table
+from nodewatch.session import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

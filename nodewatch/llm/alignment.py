@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodewatch.llm.bpe import BYTE_LEVEL, read_specification
-from nodewatch.llm.corpus import text_slices, written
+from nodewatch.llm.corpus import text_slices
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 #: How byte-level vocabularies of this kind split text before merging.

@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nodewatch.llm.corpus import text_slices, written
+from nodewatch.llm.corpus import text_slices
 from nodewatch.llm.shingles import word_hashes
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 #: Documents that one task compares with the first of their text, where the usual number of tasks would leave it more.

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodewatch.llm.corpus import written
 from nodewatch.operators.ordinals import with_ordinal
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 #: States: nothing said yet, or the last turn's role.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nodewatch.llm.corpus import written
+from nodewatch.session import written
 
 
 def _pull(links: DataFrame, down: bool) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Shared helpers of the corpus operators: written intermediates and Arrow batches in bounded slices."""
+"""Shared helpers of the corpus operators: stored tables and Arrow batches in bounded slices."""
 
 from __future__ import annotations
 
@@ -10,29 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nodewatch.session import shared_work_dir
-
 #: Bytes of text that one vectorised step handles; bounds the memory of a task whatever the batch holds.
 SLICE_BYTES = 2_000_000
 #: Documents in one vectorised step.
 SLICE_DOCS = 4096
 
 
-def written(df: DataFrame, name: str, by: str | None = None) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back; ``by`` names a column to partition it by.
-
-    Later steps then start from files that every executor can read, so a lost
-    executor never repeats the work above this point.  The files are deleted
-    when the application ends.
-    """
-    spark = df.sparkSession
-    path = shared_work_dir(spark, name)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    df.write.parquet(path, partitionBy=by)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def stored_sorted(df: DataFrame, key: str, name: str, buckets: int) -> str:
     """Store ``df`` as a table in hash buckets of ``key``, each sorted by it; returns the table's name.
 

@@ -33,8 +33,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nodewatch.llm.components import component_roots
-from nodewatch.llm.corpus import row_key, text_slices, written
+from nodewatch.llm.corpus import row_key, text_slices
 from nodewatch.llm.shingles import HASH_BITS, mixed, segment_sums, set_digests, shingle_sets
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 _U = np.uint64

@@ -28,7 +28,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodewatch.llm.corpus import written
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 #: Usual notices by licence family.

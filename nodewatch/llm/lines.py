@@ -22,8 +22,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nodewatch.llm.corpus import row_key, stored_sorted, written
+from nodewatch.llm.corpus import row_key, stored_sorted
 from nodewatch.llm.rules import CAPITALS, SPACES
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 #: Batches in which a table of documents is worked on.

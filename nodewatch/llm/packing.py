@@ -26,7 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from nodewatch.llm.bpe import default_tokenizer, encoded_texts, encoder_for, packed, read_specification
-from nodewatch.llm.corpus import numbered, written
+from nodewatch.llm.corpus import numbered
+from nodewatch.session import written
 from nodewatch.sources.tables import read_table
 
 #: Classes of length per sequence, and the most documents in an enumerated pattern.
